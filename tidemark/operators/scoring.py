@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import (
+    ASCII_PUNCT_CLASS,
     ascii_lower,
     char_count,
     trim_ascii_punct,
@@ -122,15 +123,25 @@ def punctuated_lexicon_tokens(lexicon: DataFrame, limit: int = MAX_MODIFIER_ROWS
 
 def _kept_tokens(body: Column, keep_as_is: list) -> Column:
     """Whitespace tokens, edge punctuation trimmed unless a lexicon emoticon,
-    tokens under two characters dropped."""
-    keep = F.lit(False) if not keep_as_is else None
+    tokens under two characters dropped.
 
-    def trim_unless_lexicon(t: Column) -> Column:
-        cond = keep if keep is not None else (t.isin(keep_as_is) | ascii_lower(t).isin(keep_as_is))
-        return F.when(cond, t).otherwise(trim_ascii_punct(t))
-
-    trimmed = F.transform(whitespace_tokens(body), trim_unless_lexicon)
-    return F.filter(trimmed, lambda t: F.char_length(t) >= 2)
+    The trim runs once over the whole body (a token never holds white space,
+    so trimming token edges is trimming around white space).  Splitting the
+    raw and the trimmed body at single white-space characters keeps the two
+    token lists aligned one to one.
+    """
+    ws = r"(?U)\s"
+    raw = F.split(body, ws, -1)
+    edge = f"(?U)(?<=^|\\s){ASCII_PUNCT_CLASS}+|{ASCII_PUNCT_CLASS}+(?=\\s|$)"
+    trimmed = F.split(F.regexp_replace(body, edge, ""), ws, -1)
+    if keep_as_is:
+        keep = list(keep_as_is)
+        chosen = F.zip_with(
+            raw, trimmed, lambda r, t: F.when(r.isin(keep) | ascii_lower(r).isin(keep), r).otherwise(t)
+        )
+    else:
+        chosen = trimmed
+    return F.filter(chosen, lambda t: F.char_length(t) >= 2)
 
 
 def _emphasis(body: Column) -> Column:
@@ -145,55 +156,74 @@ def _emphasis(body: Column) -> Column:
     return (excl.cast("decimal(10,0)") * F.lit(EXCLAIM_STEP) + ques_part).cast("decimal(12,3)")
 
 
-def _token_structs(df: DataFrame, mods: Modifiers, keep_as_is: list) -> DataFrame:
-    """Add ``_toks`` (kept tokens), ``_n`` and ``_elems``: per token its lower
-    form, caps flag, booster sum and multiplier (negation times contrast)."""
-    d = df.withColumn("_toks", _kept_tokens(F.col("body"), keep_as_is))
-    d = d.withColumn("_n", F.size("_toks"))
-    lowers = F.transform(F.col("_toks"), ascii_lower)
-    n = F.col("_n")
+def _exploded_tokens(df: DataFrame, mods: Modifiers, keep_as_is: list) -> DataFrame:
+    """One row per kept token: row key, position, token, its lower form, the
+    lower forms of the three tokens before it, and two per-comment facts
+    (position of the first contrast word, whether capitals stand out).
+
+    Only array functions without lambdas run per comment here; the per-token
+    rules are applied after the explode as ordinary compiled expressions.
+    """
+    toks = _kept_tokens(F.col("body"), keep_as_is)
+    d = df.select(ROW_KEY, toks.alias("_toks")).select(ROW_KEY, "_toks", F.size("_toks").alias("_n"))
+    # Tokens never hold a space, so a joined, lower-cased, re-split list
+    # stays aligned with the original tokens.
+    lowers = F.when(
+        F.col("_n") > 0, F.split(ascii_lower(F.array_join("_toks", " ")), " ", -1)
+    ).otherwise(F.array().cast("array<string>"))
+    d = d.withColumn("_low", lowers)
     if mods.contrast:
-        first_contrast = F.array_position(
-            F.transform(lowers, lambda t: t.isin(list(mods.contrast))), True
-        )
+        hits = [F.array_position(F.col("_low"), w) for w in mods.contrast]
+        nonzero = [F.when(h > 0, h) for h in hits]
+        first_contrast = F.coalesce(F.least(*nonzero) if len(nonzero) > 1 else nonzero[0], F.lit(0))
     else:
-        first_contrast = F.lit(0).cast("long")
-    cap_diff = F.exists(F.col("_toks"), _is_upper) & F.exists(
-        F.col("_toks"), lambda t: _is_cased(t) & ~_is_upper(t)
-    )
+        first_contrast = F.lit(0)
+    # Capitals stand out when some token is all upper case and some cased
+    # token is not.
+    any_upper = F.exists("_toks", _is_upper)
+    any_lower = F.exists("_toks", lambda t: _is_cased(t) & ~_is_upper(t))
+    n = F.col("_n")
     zipped = F.arrays_zip(
         F.col("_toks").alias("k"),
-        lowers.alias("l"),
-        _shifted(lowers, n, 1).alias("p1"),
-        _shifted(lowers, n, 2).alias("p2"),
-        _shifted(lowers, n, 3).alias("p3"),
-        F.array_repeat(first_contrast.cast("int"), n).alias("fb"),
-        F.array_repeat(cap_diff, n).alias("cd"),
+        F.col("_low").alias("l"),
+        _shifted(F.col("_low"), n, 1).alias("p1"),
+        _shifted(F.col("_low"), n, 2).alias("p2"),
+        _shifted(F.col("_low"), n, 3).alias("p3"),
     )
-
-    def per_token(e: Column, i: Column) -> Column:
-        boost = None
-        mult = None
-        for factor, prev in zip(DISTANCE_FACTORS, ("p1", "p2", "p3")):
-            b = _weight_of(e[prev], mods.boosters, Decimal("0")) * F.lit(factor)
-            boost = b if boost is None else boost + b
-            ng = _weight_of(e[prev], mods.negators, Decimal("1"))
-            mult = ng if mult is None else mult * ng
-        pos = i + 1
-        contrast = (
-            F.when(e["fb"] == 0, F.lit(Decimal("1")))
-            .when(pos < e["fb"], F.lit(CONTRAST_BEFORE))
-            .when(pos > e["fb"], F.lit(CONTRAST_AFTER))
-            .otherwise(F.lit(Decimal("1")))
-        )
-        return F.struct(
-            e["l"].alias("token"),
-            (e["cd"] & _is_upper(e["k"])).alias("cap"),
-            boost.cast("decimal(12,6)").alias("boost"),
-            (mult * contrast).cast("decimal(14,8)").alias("mult"),
-        )
-
-    return d.withColumn("_elems", F.transform(zipped, per_token))
+    # The outer explode gets no inferred "non-empty" filter; that filter
+    # would be pushed to the scan with the whole token expression copied in.
+    # Per-comment facts are computed before the explode, so the exploded
+    # rows carry two scalars instead of the comment's token arrays.
+    per_comment = d.select(
+        ROW_KEY,
+        first_contrast.cast("int").alias("_fb"),
+        (any_upper & any_lower).alias("_cd"),
+        zipped.alias("_zipped"),
+    )
+    return per_comment.select(
+        ROW_KEY, "_fb", "_cd", F.posexplode_outer("_zipped").alias("_pos", "e")
+    ).where(F.col("_pos").isNotNull())
+
+
+def _token_multipliers(mods: Modifiers) -> tuple:
+    """(booster sum, negation-times-contrast multiplier) of an exploded token."""
+    boost = None
+    mult = None
+    for factor, prev in zip(DISTANCE_FACTORS, ("p1", "p2", "p3")):
+        p = F.col(f"e.{prev}")
+        b = _weight_of(p, mods.boosters, Decimal("0")) * F.lit(factor)
+        boost = b if boost is None else boost + b
+        ng = _weight_of(p, mods.negators, Decimal("1"))
+        mult = ng if mult is None else mult * ng
+    pos = F.col("_pos") + 1
+    fb = F.col("_fb")
+    contrast = (
+        F.when(fb == 0, F.lit(Decimal("1")))
+        .when(pos < fb, F.lit(CONTRAST_BEFORE))
+        .when(pos > fb, F.lit(CONTRAST_AFTER))
+        .otherwise(F.lit(Decimal("1")))
+    )
+    return boost.cast("decimal(12,6)"), (mult * contrast).cast("decimal(14,8)")
 
 
 def _hit_value(valence: Column, cap: Column, boost: Column, mult: Column) -> Column:
@@ -227,30 +257,26 @@ def score_comments(
     lex = broadcast_if_small(lex, max_broadcast_rows)
 
     keyed = comments.withColumn(ROW_KEY, F.monotonically_increasing_id())
-    tokens = _token_structs(keyed.select(ROW_KEY, "body"), mods, keep_as_is)
-    exploded = tokens.select(ROW_KEY, F.explode("_elems").alias("e")).select(
-        ROW_KEY,
-        F.col("e.token").alias("_tok"),
-        F.col("e.cap").alias("_cap"),
-        F.col("e.boost").alias("_boost"),
-        F.col("e.mult").alias("_mult"),
-    )
-    hits = exploded.join(lex, exploded["_tok"] == lex["_lex_token"], "inner").select(
-        ROW_KEY, _hit_value(F.col("_valence"), F.col("_cap"), F.col("_boost"), F.col("_mult")).alias("_v")
+    exploded = _exploded_tokens(keyed.select(ROW_KEY, "body"), mods, keep_as_is)
+    joined = exploded.join(lex, F.col("e.l") == lex["_lex_token"], "left")
+    boost, mult = _token_multipliers(mods)
+    value = F.when(
+        F.col("_valence").isNotNull(),
+        _hit_value(F.col("_valence"), F.col("_cd") & _is_upper(F.col("e.k")), boost, mult),
     )
+    values = joined.select(ROW_KEY, value.alias("_v"))
     zero = F.lit(Decimal("0")).cast(_TOKEN_VALUE)
-    sums = hits.groupBy(ROW_KEY).agg(
+    sums = values.groupBy(ROW_KEY).agg(
         F.sum("_v").alias("_s"),
         F.sum(F.when(F.col("_v") > 0, F.col("_v") + F.lit(Decimal("1"))).otherwise(zero)).alias("_pm"),
         F.sum(F.when(F.col("_v") < 0, F.lit(Decimal("1")) - F.col("_v")).otherwise(zero)).alias("_nm"),
         F.count(F.when(F.col("_v") != 0, True)).alias("_nz"),
+        F.count(F.lit(1)).alias("_ntok"),
     )
 
-    base = keyed.withColumn("_ntok", F.size(_kept_tokens(F.col("body"), keep_as_is))).withColumn(
-        "_emph", _emphasis(F.col("body"))
-    )
-    joined = base.join(sums, ROW_KEY, "left")
-    return _finish_scores(joined).drop(ROW_KEY, "_ntok", "_emph", "_s", "_pm", "_nm", "_nz")
+    base = keyed.withColumn("_emph", _emphasis(F.col("body")))
+    joined_back = base.join(sums, ROW_KEY, "left")
+    return _finish_scores(joined_back).drop(ROW_KEY, "_ntok", "_emph", "_s", "_pm", "_nm", "_nz")
 
 
 def _finish_scores(df: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared path"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared path")
+        # A single-machine session without the setting gets a folder of its own.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
