@@ -54,7 +54,7 @@ MAX_MODIFIER_ROWS = 10_000
 
 ROW_KEY = "_row_key"
 _VALENCE = "decimal(4,1)"
-_TOKEN_VALUE = "decimal(24,12)"
+_TOKEN_VALUE = "decimal(28,14)"
 
 
 @dataclass(frozen=True)
@@ -294,7 +294,9 @@ def _finish_scores(df: DataFrame) -> DataFrame:
     total = pm2 + nm2 + neu_count
 
     def share(x: Column) -> Column:
-        return F.when(total > 0, F.round((x / total).cast("double"), 3)).otherwise(F.lit(0.0))
+        # Divide as doubles: a decimal quotient is cut to 6 places first, and
+        # rounding that again to 3 places could cross a tie.
+        return F.when(total > 0, F.round(x.cast("double") / total.cast("double"), 3)).otherwise(F.lit(0.0))
 
     return (
         df.withColumn("neg", share(nm2))
