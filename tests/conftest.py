@@ -51,3 +51,8 @@ def sf01(data_dir):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tidemark-run-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")

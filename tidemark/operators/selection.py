@@ -78,4 +78,4 @@ def keep_first_rows(
         F.col("_rank") <= F.lit(limit)
     )
     helpers = ["_okey", "_bucket", "_before", "_whole"]
-    return whole.drop(*helpers).unionByName(edge.drop(*helpers, "_rank"))
+    return whole.drop(*helpers).unionByName(edge.drop(*helpers, "_rank")).select(*df.columns)
