@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_day
 from tidemark.functions.text import ascii_lower, trim_ascii_punct, whitespace_tokens
-from tidemark.settings import broadcast_if_small
+from tidemark.settings import broadcast_if_small, spread_input
 
 RAW_COLUMNS = [
     "comment_id",
@@ -73,11 +73,13 @@ def write_ingested(validated: DataFrame, accepted_path: str, quarantine_path: st
 
     Both writes overwrite, so rerunning the job, or restarting it after a
     stop, leaves the same two tables.  Dynamic partition overwrite replaces
-    only the days present in this input.
+    only the days present in this input.  Rows are not shuffled by day (that
+    would put a whole day in one task); each task sorts its rows by day and
+    writes one file per day it holds.
     """
     accepted = accepted_comments(validated)
     (
-        accepted.repartition("day")
+        accepted.sortWithinPartitions("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -200,21 +202,22 @@ def body_tokens(body: Column) -> Column:
 def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Per lexicon token found in some body: comments holding it and occurrences.
 
-    Only hits of the broadcast lexicon leave the scan side.  Occurrences are
-    counted per comment first, inside the task that exploded it; the shuffle
-    on token then carries one row per (comment, token) pair, pre-aggregated.
+    Two explodes of the same token lists, all tokens (occurrences) and the
+    distinct tokens of each comment (comments), are stacked and summed per
+    token in one aggregate.  Only lexicon hits survive the broadcast semi
+    join, and the partial aggregate leaves one row per token and task, so a
+    very common token costs no more shuffle than a rare one.
     """
     lex = broadcast_if_small(lexicon.select(F.col("token").alias("_lex")), max_broadcast_rows)
-    rows = raw.where(F.col("body").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_row"), body_tokens(F.col("body")).alias("_toks")
+    rows = spread_input(raw.where(F.col("body").isNotNull())).select(body_tokens(F.col("body")).alias("_toks"))
+    occurrences = rows.select(F.explode_outer("_toks").alias("token"), F.lit(1).alias("_o"), F.lit(0).alias("_c"))
+    holders = rows.select(
+        F.explode_outer(F.array_distinct("_toks")).alias("token"), F.lit(0).alias("_o"), F.lit(1).alias("_c")
     )
-    tokens = rows.select("_row", F.explode_outer("_toks").alias("token")).where(F.col("token").isNotNull())
-    hits = tokens.join(
-        lex, F.col("token") == F.col("_lex"), "left_semi"
-    )
-    per_comment = hits.groupBy("_row", "token").agg(F.count(F.lit(1)).alias("c"))
-    return per_comment.groupBy("token").agg(
-        F.count(F.lit(1)).cast("long").alias("comments"), F.sum("c").cast("long").alias("occurrences")
+    stacked = occurrences.unionByName(holders).where(F.col("token").isNotNull())
+    hits = stacked.join(lex, F.col("token") == F.col("_lex"), "left_semi")
+    return hits.groupBy("token").agg(
+        F.sum("_c").cast("long").alias("comments"), F.sum("_o").cast("long").alias("occurrences")
     )
 
 

@@ -61,11 +61,12 @@ def cap_input_rows(df: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
     """First ``n`` rows in file order (ingested_at, comment_id, body, nulls first).
 
     A global top-n would send up to n rows from every partition into one task;
-    the bucketed selection keeps the work spread out for any n.
+    the bucketed selection keeps the work spread out for any n.  The raw
+    input is a deterministic file scan, so it is scanned again for the count,
+    the sketch and the selection rather than copied to the checkpoint folder.
     """
-    keyed = materialize(df)
     return keep_first_rows(
-        keyed.withColumn("_all", F.lit(0)),
+        df.withColumn("_all", F.lit(0)),
         n,
         ["_all"],
         _input_order(),
@@ -96,7 +97,8 @@ def prepare_scored(
     """
     d = raw
     if cap is not None:
-        d = cap_input_rows(d, cap)
+        # The capped rows come out of shuffles; the scorer needs a stable order.
+        d = materialize(cap_input_rows(d, cap))
     extra = [c for c in (["ingested_at"] if keep_order_columns else []) + list(carry) if c not in OUTPUT_COLUMNS]
     extra = list(dict.fromkeys(extra))
     d = d.select("comment_id", *USED_COLUMNS, *[c for c in extra + ["ingested_at"] if c not in USED_COLUMNS])

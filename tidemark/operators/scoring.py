@@ -27,6 +27,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.settings import spread_input
 from tidemark.functions.text import (
     ASCII_PUNCT_CLASS,
     ascii_lower,
@@ -245,7 +246,9 @@ def score_comments(
     """Append ``neg``, ``neu``, ``pos`` and ``compound`` to every row of ``comments``.
 
     ``comments`` needs a ``body`` column; rows with a null body score zero.
-    Every input row gives exactly one output row, repeats included.
+    Every input row gives exactly one output row, repeats included.  It must
+    be a file scan or a materialised table, so that reading it twice gives
+    the rows in the same order (the row key is their position).
     """
     mods = Modifiers.from_table(modifiers)
     keep_as_is = punctuated_lexicon_tokens(lexicon)
@@ -256,7 +259,10 @@ def score_comments(
 
     lex = broadcast_if_small(lex, max_broadcast_rows)
 
-    keyed = comments.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    # The key is read twice (token sums and the comment rows they join back
+    # to), so it is assigned on the input as it is scanned and only then
+    # spread over the cores; both reads then give every row the same key.
+    keyed = spread_input(comments.withColumn(ROW_KEY, F.monotonically_increasing_id()))
     exploded = _exploded_tokens(keyed.select(ROW_KEY, "body"), mods, keep_as_is)
     joined = exploded.join(lex, F.col("e.l") == lex["_lex_token"], "left")
     boost, mult = _token_multipliers(mods)
@@ -328,7 +334,9 @@ def lexicon_sum_scores(
         F.transform(whitespace_tokens(F.col("body")), lambda t: trim_ascii_punct(ascii_lower(t))),
         lambda t: t != F.lit(""),
     )
-    keyed = comments.select(F.monotonically_increasing_id().alias(ROW_KEY), "comment_id", toks.alias("_toks"))
+    keyed = spread_input(comments).select(
+        F.monotonically_increasing_id().alias(ROW_KEY), "comment_id", toks.alias("_toks")
+    )
     exploded = keyed.select(ROW_KEY, "comment_id", F.explode_outer("_toks").alias("_tok"))
     joined = exploded.join(lex, exploded["_tok"] == lex["_lex_token"], "left")
     agg = joined.groupBy(ROW_KEY, "comment_id").agg(

@@ -50,3 +50,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a skinny input over the session's cores before heavy row work.
+
+    A scan of one small file (one row group) gives one task, so tokenising
+    every comment would use one core.  Inputs with fewer partitions than the
+    default parallelism are repartitioned round-robin; a large table already
+    has many more splits than cores and is left as it is, with no extra
+    shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
