@@ -265,3 +265,21 @@ def test_scoring_plan_has_no_python_and_broadcasts_lexicon(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_blocked_positions_equal_whole_file_window(spark):
+    # Small invented price rows: two files, gaps in line numbers, a block
+    # width of 3 so each file spans several blocks, and a one-row file.
+    rows = [(1, ln, float(ln)) for ln in (1, 2, 3, 5, 8, 9, 10, 11, 20)] + [(2, 4, 7.5)]
+    closes = spark.createDataFrame(rows, "file_id long, line_no long, price double")
+    got = sorted(R.with_position(closes, block_lines=3).select("file_id", "line_no", "x", "start").collect())
+    w = Window.partitionBy("file_id").orderBy("line_no")
+    want = sorted(
+        closes.select(
+            "file_id",
+            "line_no",
+            F.row_number().over(w).alias("x"),
+            F.first("price").over(w).alias("start"),
+        ).collect()
+    )
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]

@@ -301,11 +301,11 @@ def tfidf_weights(no_stop_train: DataFrame, max_broadcast_rows: int = 2_000_000)
         F.col("token").isNotNull()
     )
     tf = terms.groupBy("record_id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    docs = no_stop_train.select(F.count(F.lit(1)).alias("n_docs"))
+    n_docs = no_stop_train.count()
     df_table = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_table.crossJoin(F.broadcast(docs)).select(
+    idf = df_table.select(
         "token",
-        F.log((F.col("n_docs") + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"),
+        F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1))).alias("idf"),
     )
     idf = broadcast_if_small(idf, max_broadcast_rows)
     weighted = tf.join(idf, "token").select(

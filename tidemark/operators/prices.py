@@ -6,9 +6,9 @@ so every fetch is flattened inside its own task; no payload passes through the
 driver.  Long-form price files (n opens, then n closes, sometimes written
 twice after a repeated header line) are typed and reduced to their closes.
 
-Windows over a price file are keyed by ``file_id`` and the history merge by
-(symbol, interval, ts): keys with many values each, so the work spreads over
-as many tasks as the cluster has.
+Positions within a price file are ranked per fixed-width block of lines, not
+per whole file, so one very large file still spreads over many tasks; the
+history merge is keyed by (symbol, interval, ts).
 """
 
 from __future__ import annotations
@@ -327,13 +327,45 @@ def first_copy_closes(points: DataFrame) -> DataFrame:
     )
 
 
-def _file_order() -> Window:
-    return Window.partitionBy("file_id").orderBy("line_no")
+# Lines per block when ranking positions within a file.  (file_id, line_no) is
+# unique, so a block holds at most this many rows.
+POSITION_BLOCK_LINES = 1_000_000
+
+
+def with_position(closes: DataFrame, block_lines: int = POSITION_BLOCK_LINES) -> DataFrame:
+    """Closes with ``x`` (1-based position in the file) and ``start`` (its first close).
+
+    A window over whole files would rank a very large file in one task.  The
+    lines of each file are cut into fixed-width blocks instead.  A small table
+    of row counts and first prices per (file, block) is prefix-summed per file
+    and joined back; only the rows of one block are ranked together.  The join
+    and the ranking window share one hash partitioning on (file_id, block).
+    """
+    width = max(int(block_lines), 1)
+    d = closes.withColumn("_block", F.floor((F.col("line_no") - F.lit(1)) / F.lit(width)).cast("long"))
+    per_block = d.groupBy("file_id", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by("price", "line_no").alias("_first")
+    )
+    by_file = Window.partitionBy("file_id").orderBy("_block")
+    offsets = per_block.select(
+        "file_id",
+        "_block",
+        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_before"
+        ),
+        F.first("_first").over(by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("start"),
+    )
+    in_block = Window.partitionBy("file_id", "_block").orderBy("line_no")
+    return (
+        d.join(offsets, ["file_id", "_block"], "inner")
+        .withColumn("x", (F.col("_before") + F.row_number().over(in_block)).cast("int"))
+        .drop("_block", "_before")
+    )
 
 
 def point_index(closes: DataFrame) -> DataFrame:
     """1-based position ``x`` of each close in its file."""
-    return closes.withColumn("x", F.row_number().over(_file_order()).cast("int"))
+    return with_position(closes).drop("start")
 
 
 def baseline_price(closes: DataFrame) -> DataFrame:
@@ -365,13 +397,11 @@ def point_label(date_label: Column, change: Column, decimals: int = 2) -> Column
 def with_change(closes: DataFrame, compat: bool = False) -> DataFrame:
     """Closes with ``x``, ``start``, ``change`` and ``label``.
 
-    One window per file gives both the position and the first price.
-    ``compat=True`` scales the rounded ratio by 10 and shows five decimals.
+    The position and the first price come from one pass of
+    :func:`with_position`.  ``compat=True`` scales the rounded ratio by 10 and
+    shows five decimals.
     """
-    w = _file_order()
-    d = closes.withColumn("x", F.row_number().over(w).cast("int")).withColumn(
-        "start", F.first("price").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    d = with_position(closes)
     if compat:
         change = change_from_baseline(F.col("price"), F.col("start"), Decimal("10"), 5)
         label = point_label(F.col("date_label"), change, 5)
@@ -393,9 +423,8 @@ def series_descriptor(descriptors: DataFrame) -> DataFrame:
 def build_chart_series(points: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Chart table of each described file's closes.
 
-    The descriptor side is one row per file, aggregated by ``file_id``; the
-    close side is windowed by ``file_id``; so the join and the window share
-    one hash partitioning of the price rows.
+    The descriptor side is one row per file, aggregated by ``file_id``, and
+    joined to the positioned closes on ``file_id``.
     """
     series = with_change(first_copy_closes(points))
     desc = series_descriptor(descriptors)
