@@ -177,6 +177,43 @@ def author_activity(scored: DataFrame) -> DataFrame:
     )
 
 
+def reply_sentiment(scored: DataFrame) -> DataFrame:
+    """Sentiment of replies grouped by the sentiment bin of their parent.
+
+    ``scored`` holds one row per comment: ``comment_id, parent_id, compound,
+    bin``.  Replies are first reduced to one row per parent (count, compound
+    sum, count per bin); that aggregate combines partially, so a parent with
+    a huge share of all replies is summed inside the tasks before any
+    shuffle.  Only then is it joined to the parents' single rows, a one-to-one
+    join, and rolled up per parent bin.  Replies whose parent is not in
+    ``scored`` are left out.
+    """
+    replies = (
+        scored.where(F.col("parent_id").isNotNull())
+        .groupBy("parent_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("compound").alias("_s"),
+            F.count(F.when(F.col("bin") == -1, True)).alias("_neg"),
+            F.count(F.when(F.col("bin") == 0, True)).alias("_neu"),
+            F.count(F.when(F.col("bin") == 1, True)).alias("_pos"),
+        )
+    )
+    parents = scored.select(F.col("comment_id").alias("parent_id"), F.col("bin").alias("parent_bin"))
+    return (
+        replies.join(parents, "parent_id", "inner")
+        .groupBy("parent_bin")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_parents"),
+            F.sum("_n").cast("long").alias("n_replies"),
+            (F.sum("_s") / F.sum("_n")).alias("mean_reply_compound"),
+            F.sum("_neg").cast("long").alias("n_reply_neg"),
+            F.sum("_neu").cast("long").alias("n_reply_neu"),
+            F.sum("_pos").cast("long").alias("n_reply_pos"),
+        )
+    )
+
+
 def compound_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of compound per clean subreddit.
 

@@ -136,6 +136,19 @@ def author_activity(spark: SparkSession, base: str) -> DataFrame:
     return C.author_activity(_scored_with(spark, base, "author", "score"))
 
 
+def comment_reply_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Mean sentiment of replies per sentiment bin of the parent comment.
+
+    Each comment counts once, in its latest version; comments without an id
+    or a body are left out.  The de-duplicated comments are materialised so
+    the scorer reads a stable table.
+    """
+    raw, lex, mods = _inputs(spark, base)
+    latest = C.latest_versions(raw.where(F.col("comment_id").isNotNull()))
+    rows = materialize(latest.where(F.col("body").isNotNull()).select("comment_id", "parent_id", "body"))
+    return C.reply_sentiment(P.score_and_bin(rows, lex, mods))
+
+
 def approx_compound_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return C.compound_quantiles(scored_dataset(spark, base))
 
