@@ -95,6 +95,18 @@ def test_hashed_counts_sum_to_token_count(spark, sf01):
             assert r.features[tf.indexOf(t)] > 0
 
 
+def test_stop_words_removed_in_order(spark, sf01):
+    """Each token list keeps, in order, exactly its tokens not on the English stop list."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    rows = K.remove_stop_words(K.tokenize_comments(classify_jobs.labelled(spark, sf01)))
+    rows = rows.select("tokens", "tokens_no_stop").collect()
+    assert rows
+    for r in rows:
+        assert r.tokens_no_stop == [t for t in r.tokens if t.lower() not in stop]
+
+
 def test_tfidf_weights_match_formula(spark, sf01):
     got = {r.record_id: r.weights for r in classify_jobs.tfidf_features(spark, sf01).collect()}
     train, _ = K.train_test_split(classify_jobs.labelled(spark, sf01))
