@@ -328,10 +328,21 @@ def word2vec(
     vector_size: int = VECTOR_SIZE,
     window_size: int = WINDOW_SIZE,
     min_count: int = MIN_COUNT,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
     seed: int = MODEL_SEED,
 ) -> Word2Vec:
-    """Word vectors; a comment's vector is the mean of its words' vectors."""
+    """Word vectors; a comment's vector is the mean of its words' vectors.
+
+    Training runs in ``num_partitions`` tasks whose vectors are averaged
+    after each pass; by default one per core of the session, so the corpus is
+    not pushed through a single task.  The vocabulary and the vectors live on
+    the driver by Spark ML's design, so they grow with distinct words only.
+    """
+    if num_partitions is None:
+        from pyspark.sql import SparkSession
+
+        active = SparkSession.getActiveSession()
+        num_partitions = active.sparkContext.defaultParallelism if active is not None else 1
     return Word2Vec(
         inputCol=input_col,
         outputCol=output_col,
