@@ -260,10 +260,11 @@ def score_comments(
     lex = broadcast_if_small(lex, max_broadcast_rows)
 
     # The key is read twice (token sums and the comment rows they join back
-    # to), so it is assigned on the input as it is scanned and only then
-    # spread over the cores; both reads then give every row the same key.
-    keyed = spread_input(comments.withColumn(ROW_KEY, F.monotonically_increasing_id()))
-    exploded = _exploded_tokens(keyed.select(ROW_KEY, "body"), mods, keep_as_is)
+    # to), so it is assigned on the input as it is scanned; both reads then
+    # give every row the same key.  Only the tokenizing side is spread over
+    # the cores: the join back shuffles the comment rows by key anyway.
+    keyed = comments.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    exploded = _exploded_tokens(spread_input(keyed).select(ROW_KEY, "body"), mods, keep_as_is)
     joined = exploded.join(lex, F.col("e.l") == lex["_lex_token"], "left")
     boost, mult = _token_multipliers(mods)
     value = F.when(
