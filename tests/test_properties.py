@@ -141,6 +141,11 @@ def test_word2vec_vectors_are_means(spark, sf01):
         assert all(math.isclose(a, b, abs_tol=1e-5) for a, b in zip(r.features.toArray(), want))
 
 
+def test_word2vec_trains_one_task_per_core(spark):
+    assert K.word2vec().getOrDefault("numPartitions") == spark.sparkContext.defaultParallelism
+    assert K.word2vec(num_partitions=3).getOrDefault("numPartitions") == 3
+
+
 def test_forest_model_saves_and_reloads(spark, sf01, scratch_dir):
     lab = classify_jobs.labelled(spark, sf01)
     model, predictions = K.fit_and_predict(K.word2vec_forest_pipeline(vector_size=16), lab)
