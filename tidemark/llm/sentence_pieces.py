@@ -13,7 +13,7 @@ it.  So an edge holds if merging the two pieces' text gives back just these two.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from tidemark.llm.pieces import SPACE, load, pre_tokens
 
 # Characters of distinct pre-tokens indexed at once, and pre-tokens a task remembers.
 INDEXED_CHARS = 400_000
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -62,7 +62,7 @@ class Encoder:
         self.letters = np.zeros((len(self.pieces), self.depth), np.uint32)
         for row, piece in zip(self.letters, self.pieces.values()):
             row[: len(piece)] = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
-        self.holds: dict[int, bool] = {}
+        self.pairs, self.standing = np.array([-1]), np.array([False])
         self.known: dict[str, list[int]] = {}
 
     def stands(self, left: int, right: int) -> bool:
@@ -107,22 +107,35 @@ class Encoder:
         places = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
         return order[low[piece] + places], piece
 
+    def hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of the pairs stand; each distinct pair is worked out once."""
+        pairs = (left + 1) * self.size + right
+        at = np.searchsorted(self.pairs, pairs)
+        unknown = np.unique(pairs[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pairs])
+        if len(unknown):
+            found = [self.stands(p // self.size - 1, p % self.size) for p in unknown.tolist()]
+            every = np.concatenate([self.pairs, unknown])
+            order = np.argsort(every)
+            self.pairs, self.standing = every[order], np.concatenate([self.standing, found])[order]
+            at = np.searchsorted(self.pairs, pairs)
+        return self.standing[at]
+
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` together and remember the results."""
         text = "\n".join(words) + "\n"
         start, piece = self.edges(text)
-        end = start + self.lengths[piece]
-        order = np.argsort(end, kind="stable")
-        starts, ends, ids = start[order].tolist(), end[order].tolist(), self.piece_ids[piece[order]].tolist()
-        # The piece that ends at each position; none at a word's start or behind a character without a piece.
-        last = [-1] * (len(text) + 1)
-        holds, width = self.holds, self.size
-        for a, b, right in zip(starts, ends, ids):
-            pair = last[a] * width + right
-            if pair not in holds:
-                holds[pair] = self.stands(last[a], right)
-            if holds[pair]:
-                last[b] = right
+        end, ids = start + self.lengths[piece], self.piece_ids[piece]
+        # Words are relaxed side by side: first all edges that end behind a word's first character, then its second ...
+        lengths = np.array([len(w) + 1 for w in words])
+        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        depth = end - first[start]
+        order = np.argsort(depth, kind="stable")
+        start, end, ids = start[order], end[order], ids[order]
+        last = np.full(len(text) + 1, -1, np.int64)
+        for a, b in pairwise(np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))):
+            held = self.hold(last[start[a:b]], ids[a:b])
+            last[end[a:b][held]] = ids[a:b][held]
+        last = last.tolist()
         at = 0
         for word in words:
             out, to = [], at + len(word)
@@ -166,8 +179,12 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     came; other columns are ignored.
     """
 
+    # A Python worker keeps the value of a broadcast between tasks, and with it the encoder and what it has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        kept = shared.value
+        encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["model"])
         for batch in batches:
             rows = list(text_rows([batch]))
             ids, texts = [i for part, _ in rows for i in part], [t for _, part in rows for t in part]
