@@ -141,8 +141,8 @@ def test_word2vec_vectors_are_means(spark, sf01):
         assert all(math.isclose(a, b, abs_tol=1e-5) for a, b in zip(r.features.toArray(), want))
 
 
-def test_word2vec_trains_one_task_per_core(spark):
-    assert K.word2vec().getOrDefault("numPartitions") == spark.sparkContext.defaultParallelism
+def test_word2vec_training_does_not_depend_on_the_session(spark):
+    assert K.word2vec().getOrDefault("numPartitions") == K.TRAINING_PARTITIONS > 1
     assert K.word2vec(num_partitions=3).getOrDefault("numPartitions") == 3
 
 
@@ -175,6 +175,7 @@ def test_csv_round_trip_of_awkward_text(spark, scratch_dir):
         (2, "\ttab\tand  spaces  ", "", "x", 0.0, 1.0, 0.0, 0.0, 0),
         (3, "émoji 🚀 ünïcode", "{'gid_1': 1, 'gid_2': 2}", "", 0.5, 0.5, 0.0, -0.4, -1),
         (4, '""', "plain", "\\N-like", 0.0, 0.0, 0.0, 0.0, 0),
+        (5, "\\N", "\\\\N", None, 0.0, 0.0, 0.0, 0.0, 0),
     ]
     df = spark.createDataFrame(rows, prepare_jobs.PREPARED_SCHEMA)
     path = os.path.join(scratch_dir, "csv")

@@ -38,6 +38,9 @@ MIN_COMMENT_LEN = 10
 MAX_TOKEN_LEN = 15
 
 # Model settings of the classify job.
+# Word2Vec tasks, and the labelled rows that models are fitted on at most.
+TRAINING_PARTITIONS = 8
+MAX_TRAINING_ROWS = 2_000_000
 VECTOR_SIZE = 256
 WINDOW_SIZE = 5
 MIN_COUNT = 0
@@ -322,27 +325,34 @@ def tfidf_weights(no_stop_train: DataFrame, max_broadcast_rows: int = 2_000_000)
     )
 
 
+def training_rows(train: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """About ``max_rows`` of the train rows at most, chosen by a hash of record_id.
+
+    Spark ML holds the vectors of all words in one array, which limits the
+    vocabulary to some eight million words at the full vector size.
+    """
+    rows = train.count()
+    if rows <= max_rows:
+        return train
+    return train.where(F.pmod(F.xxhash64("record_id"), F.lit(rows)) < max_rows)
+
+
 def word2vec(
     input_col: str = "tokens",
     output_col: str = "features",
     vector_size: int = VECTOR_SIZE,
     window_size: int = WINDOW_SIZE,
     min_count: int = MIN_COUNT,
-    num_partitions: int | None = None,
+    num_partitions: int = TRAINING_PARTITIONS,
     seed: int = MODEL_SEED,
 ) -> Word2Vec:
     """Word vectors; a comment's vector is the mean of its words' vectors.
 
-    Training runs in ``num_partitions`` tasks whose vectors are averaged
-    after each pass; by default one per core of the session, so the corpus is
-    not pushed through a single task.  The vocabulary and the vectors live on
-    the driver by Spark ML's design, so they grow with distinct words only.
+    Training runs in ``num_partitions`` tasks whose vectors are averaged after
+    each pass.  The number is fixed, as the vectors depend on it: the same rows
+    give the same model on every cluster.  The vocabulary and the vectors live
+    on the driver by Spark ML's design; ``training_rows`` bounds them.
     """
-    if num_partitions is None:
-        from pyspark.sql import SparkSession
-
-        active = SparkSession.getActiveSession()
-        num_partitions = active.sparkContext.defaultParallelism if active is not None else 1
     return Word2Vec(
         inputCol=input_col,
         outputCol=output_col,
@@ -427,7 +437,7 @@ def fit_and_predict(pipeline: Pipeline, labelled: DataFrame):
     tagged = with_split(labelled).persist()
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
-    model = pipeline.fit(train)
+    model = pipeline.fit(training_rows(train))
     predictions = model.transform(test)
     return model, predictions
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import batch_path, write_batch
 from tidemark.functions.dates import utc_day
 from tidemark.functions.text import ascii_lower, trim_ascii_punct, whitespace_tokens
 from tidemark.settings import broadcast_if_small, spread_input
@@ -68,12 +69,12 @@ def quarantined_comments(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull())
 
 
-def write_ingested(validated: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted rows partitioned by day, and the quarantine.
+def write_ingested(validated: DataFrame, accepted_path: str, quarantine_path: str, batch_id: int = 0) -> None:
+    """Write one batch's accepted rows, partitioned by day, and its quarantine.
 
-    Both writes overwrite, so rerunning the job, or restarting it after a
-    stop, leaves the same two tables.  Dynamic partition overwrite replaces
-    only the days present in this input.  Rows are not shuffled by day (that
+    Each batch has a folder of its own in both tables and overwrites only
+    that, so a rerun leaves the same tables and batches may share days.
+    Rows are not shuffled by day (that
     would put a whole day in one task); each task sorts its rows by day and
     writes one file per day it holds.
     """
@@ -81,11 +82,10 @@ def write_ingested(validated: DataFrame, accepted_path: str, quarantine_path: st
     (
         accepted.sortWithinPartitions("day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(accepted_path)
+        .parquet(batch_path(accepted_path, batch_id))
     )
-    quarantined_comments(validated).write.mode("overwrite").parquet(quarantine_path)
+    write_batch(quarantined_comments(validated), quarantine_path, batch_id)
 
 
 # ---------------------------------------------------------------- dedupe
@@ -110,12 +110,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def merge_latest(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge raw update rows into a de-duplicated table by comment_id.
+    """Merge raw rows that ``table`` does not hold yet into it, by comment_id."""
+    return combine_latest(table.select(*RAW_COLUMNS, "versions").unionByName(latest_versions(updates)))
 
-    Table rows take part as one candidate each, carrying their version count.
-    """
-    new = latest_versions(updates)
-    both = table.select(*RAW_COLUMNS, "versions").unionByName(new)
+
+def combine_latest(both: DataFrame) -> DataFrame:
+    """One de-duplicated table from the rows of several; version counts add up."""
     others = [c for c in RAW_COLUMNS if c not in ("comment_id", "ingested_at", "body")]
     agg = both.groupBy("comment_id").agg(
         F.max(F.struct("ingested_at", "body", *others)).alias("w"),

@@ -157,11 +157,13 @@ def prepare_balanced(
 def sample_per_bin(scored: DataFrame, seed: int = 42, id_cols: list | None = None) -> DataFrame:
     """Uniform sample of exactly m rows per bin, without replacement.
 
-    Each row gets a pseudo-random key from a seeded hash of its columns; the
-    first m rows per bin in key order are a uniform sample, and the key is
-    stable when a lost task recomputes its rows.
+    Each row gets a number, stored so that a lost task cannot change it, and
+    a pseudo-random key from a seeded hash of that number and its columns.  The
+    first m rows per bin in key order are a uniform sample; equal rows are
+    drawn independently of each other.
     """
     cols = id_cols or [c for c in scored.columns]
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = scored.withColumn("_rkey", key)
+    numbered = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.xxhash64(F.lit(seed), "_row", *[F.col(c) for c in cols])
+    keyed = numbered.withColumn("_rkey", key).drop("_row")
     return balance_first_rows(keyed, [F.col("_rkey")] + [F.col(c) for c in cols], F.col("_rkey")).drop("_rkey")

@@ -81,14 +81,21 @@ def parse_chart_json(payloads: DataFrame, extra_cols: tuple = ()) -> DataFrame:
     """One row per timestamp position of ``result[0]``.
 
     Returns ``fetch_id, symbol, pos, epoch, open, close`` plus ``extra_cols``.
-    Null, ``null``, malformed payloads and empty results explode to nothing;
+    Null, ``null`` and malformed payloads and empty results explode to nothing;
     ``get`` gives null where open or close is shorter than the timestamps.
+    The lenient struct parser would keep points of a payload that is cut off,
+    holds a malformed value or goes on after its closing brace, so a payload
+    counts only if it parses as the one element of an array.
     """
+    as_array = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    is_json = F.try_variant_get(as_array, "$[0]", "variant").isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
     parsed = payloads.select(
         "fetch_id",
         clean_symbol(F.col("symbol")).alias("symbol"),
         *extra_cols,
-        F.get(F.from_json("payload", CHART_RESPONSE, {"mode": "PERMISSIVE"})["chart"]["result"], 0).alias("r"),
+        F.get(
+            F.from_json(F.when(is_json, F.col("payload")), CHART_RESPONSE, {"mode": "PERMISSIVE"})["chart"]["result"], 0
+        ).alias("r"),
     )
     quote = F.get(F.col("r")["indicators"]["quote"], 0)
     points = parsed.select(
@@ -232,16 +239,14 @@ def upsert_price_history(points: DataFrame) -> DataFrame:
 
 
 def merge_price_history(history: DataFrame, points: DataFrame) -> DataFrame:
-    """Merge new fetches' points into a history that holds ``fetched_at``.
+    """Merge the points of fetches that ``history`` does not hold yet into it."""
+    return combine_price_histories(history.unionByName(upsert_price_history(points)))
 
-    The caller guarantees ``points`` holds only fetches not yet merged (the
-    job keeps a ledger of merged fetch ids).  History rows act as one more
-    candidate per key; their fetch count adds to the new ones.
-    """
-    new = upsert_price_history(points)
-    both = history.select(*HISTORY_KEY, "open", "close", "fetch_id", "fetched_at", "fetches").unionByName(new)
-    agg = both.groupBy(*HISTORY_KEY).agg(
-        _winner(both).alias("w"), F.sum("fetches").cast("long").alias("fetches")
+
+def combine_price_histories(parts: DataFrame) -> DataFrame:
+    """One history from the rows of several that share no fetch; fetch counts add up."""
+    agg = parts.groupBy(*HISTORY_KEY).agg(
+        _winner(parts).alias("w"), F.sum("fetches").cast("long").alias("fetches")
     )
     return agg.select(
         *HISTORY_KEY,
@@ -443,3 +448,24 @@ def build_chart_series(points: DataFrame, descriptors: DataFrame) -> DataFrame:
         F.concat(sym, F.lit(" price history")).alias("title"),
         F.concat(sym, F.lit(" chart")).alias("name"),
     )
+
+
+def chart_fetches(prices: DataFrame) -> DataFrame:
+    """Chart table of each fetch in ``prices``, the long price table of the fetch job.
+
+    Every fetch is a series of its own, numbered in ``row_idx`` order.
+    """
+    closes = filter_close_prices(prices.withColumns({"file_id": F.col("fetch_id"), "line_no": F.col("row_idx")}))
+    return with_change(closes).select(
+        "fetch_id",
+        "symbol",
+        "x",
+        "date_label",
+        "price",
+        F.col("change").cast("decimal(18,4)").alias("change"),
+        "label",
+        F.concat(F.lit("past "), "range").alias("x_title"),
+        F.concat("symbol", F.lit(" price (USD)")).alias("y_title"),
+        F.concat("symbol", F.lit(" price history")).alias("title"),
+        F.concat("symbol", F.lit(" chart")).alias("name"),
+    )

@@ -137,7 +137,7 @@ def tfidf_features(spark: SparkSession, base: str) -> DataFrame:
 def word2vec_features(spark: SparkSession, base: str) -> DataFrame:
     """Word vectors learnt on the train split; a vector per labelled comment."""
     lab = K.with_split(K.tokenize_comments(labelled(spark, base))).persist()
-    model = K.word2vec().fit(lab.where(F.col("split") == "train"))
+    model = K.word2vec().fit(K.training_rows(lab.where(F.col("split") == "train")))
     return model.transform(lab).select(
         "record_id", "split", vector_to_array("features").alias("features")
     )
@@ -188,6 +188,23 @@ def train_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
     return report.select("rows", "accuracy", "error_pct", "message", F.lit(path).alias("model_path"))
 
 
+def prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Share of the trained model's test predictions that are right."""
+    return K.prediction_accuracy(train_and_save(spark, base)[1])
+
+
+def model_error_percent(spark: SparkSession, base: str) -> DataFrame:
+    return K.model_error_percent(prediction_accuracy(spark, base))
+
+
+def evaluate_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
+    return K.evaluate_predictions(train_and_save(spark, base)[1])
+
+
+def preview_predictions(spark: SparkSession, base: str) -> DataFrame:
+    return K.preview_predictions(train_and_save(spark, base)[1])
+
+
 def predict_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
     """Train, save, reload the model and label every raw comment's cleaned text."""
     path, _ = train_and_save(spark, base)

@@ -49,11 +49,15 @@ def scored_dataset(spark: SparkSession, base: str, carry: tuple = ()) -> DataFra
     return P.prepare_scored(raw, lex, mods, carry=carry)
 
 
-def prepare_scored_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """Scored, binned comments, written as one batch of the scored table."""
-    out = files.run_folder(spark, "prepared-scored")
-    files.write_batch(scored_dataset(spark, base), out, 0)
-    return spark.read.schema(PREPARED_SCHEMA).parquet(files.batch_path(out, 0))
+def prepare_scored_dataset(spark: SparkSession, base: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Scored, binned comments of the input, written as one batch of the table at ``out``.
+
+    A rerun under the same ``batch_id`` replaces its batch; by default the
+    table is a new one.  Returns the whole table.
+    """
+    out = out or files.run_folder(spark, "prepared-scored")
+    files.write_batch(scored_dataset(spark, base), out, batch_id)
+    return spark.read.schema(PREPARED_SCHEMA).parquet(out)
 
 
 def prepare_balanced_dataset(spark: SparkSession, base: str) -> DataFrame:
@@ -163,33 +167,27 @@ def approx_vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
     return C.approx_vocabulary_size(tables.forum_comments(spark, base).select("body"))
 
 
-def ingest_forum_comments(spark: SparkSession, base: str) -> DataFrame:
-    """Validate raw comments, write them by day with a quarantine, read back."""
+def ingest_forum_comments(spark: SparkSession, base: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Validate raw comments and write them by day, with a quarantine, as one batch of the table at ``out``.
+
+    A rerun under the same ``batch_id`` replaces its batch; by default the
+    table is a new one.  Returns the whole table.
+    """
+    out = out or files.run_folder(spark, "ingested-comments")
+    accepted = os.path.join(out, "accepted")
     validated = C.validate_comments(tables.forum_comments(spark, base))
-    out = files.run_folder(spark, "ingested-comments")
-    accepted_path = os.path.join(out, "accepted")
-    files_quarantine = os.path.join(out, "quarantine")
-    C.write_ingested(validated, accepted_path, files_quarantine)
+    C.write_ingested(validated, accepted, os.path.join(out, "quarantine"), batch_id)
     schema = T.StructType(list(tables.FORUM_COMMENTS.fields) + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(accepted_path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(accepted).select(*[f.name for f in schema.fields])
 
 
-def dedupe_forum_comments(spark: SparkSession, base: str) -> DataFrame:
-    """Latest version per comment, merged into a versioned comment table.
+def dedupe_forum_comments(spark: SparkSession, base: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Merge the input into the table of latest comments at ``out``, as one batch.
 
-    The raw table is merged into the latest committed version (none on a
-    first run) and committed as the next version.
+    Each batch keeps its own latest versions, and the table is their
+    combination, so a rerun under the same ``batch_id`` changes nothing.
     """
-    raw = tables.forum_comments(spark, base)
-    out = files.run_folder(spark, "comments-latest")
-    versions = files.committed_versions(spark, out)
-    if versions:
-        current = files.read_version(spark, out, versions[-1])
-        merged = C.merge_latest(current, raw)
-        nxt = versions[-1] + 1
-    else:
-        merged = C.latest_versions(raw)
-        nxt = 0
-    files.commit_version(merged, out, nxt)
-    files.mark_committed(spark, out, nxt)
-    return files.read_version(spark, out, nxt)
+    out = out or files.run_folder(spark, "comments-latest")
+    latest = C.latest_versions(tables.forum_comments(spark, base))
+    files.write_batch(latest, out, batch_id)
+    return C.combine_latest(spark.read.schema(latest.schema).parquet(out))

@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.settings import checkpoint_dir
@@ -55,6 +56,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple = ()) -> None:
     """Headed CSV; ``mode`` 'overwrite' for a first write, 'append' after."""
+    texts = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    # Text that is the null marker itself, or an escaped one, gets one more backslash.
+    df = df.withColumns(
+        {n: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c) for n, c in texts.items() if n not in partition_by}
+    )
     w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -63,7 +69,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: t
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by ``write_csv`` with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    texts = {f.name: F.col(f"`{f.name}`") for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns({n: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for n, c in texts.items()})
 
 
 # ---------------------------------------------------------------- batches
