@@ -12,21 +12,21 @@ it.  So an edge holds if merging the two pieces' text gives back just these two.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_rows
+from tidemark.llm.common import ROWS_AT_ONCE, text_rows
 from tidemark.llm.pieces import SPACE, load, pre_tokens
 
 # Characters of distinct pre-tokens indexed at once, and pre-tokens a task remembers.
-INDEXED_CHARS = 400_000
-REMEMBERED = 500_000
+INDEXED_CHARS = 200_000
+REMEMBERED = 400_000
 
 
 def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -55,7 +55,6 @@ class Encoder:
         special = {i for i in ids if processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i)}
         self.pieces = {i: processor.id_to_piece(i).replace(SPACE, " ") for i in ids if i not in special}
         self.ranks = {text: -processor.get_score(i) for i, text in self.pieces.items()}
-        self.byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
         self.piece_ids = np.array(list(self.pieces), np.int64)
         self.lengths = np.array([len(p) for p in self.pieces.values()])
         self.depth = int(self.lengths.max())
@@ -63,7 +62,8 @@ class Encoder:
         for row, piece in zip(self.letters, self.pieces.values()):
             row[: len(piece)] = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
         self.pairs, self.standing = np.array([-1]), np.array([False])
-        self.known: dict[str, list[int]] = {}
+        # The ids of a pre-token as 32-bit integers.
+        self.known: dict[str, bytes] = {}
 
     def stands(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives back the two; a ``left`` of -1 is no piece."""
@@ -103,9 +103,9 @@ class Encoder:
             low[on] = self.bound(padded, order, n, letter, *inside)
             high[on] = self.bound(padded, order, n, letter + 1, *inside)
         counts = np.maximum(high - low, 0)
-        piece = np.repeat(np.arange(len(counts)), counts)
-        places = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return order[low[piece] + places], piece
+        piece = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        at = np.arange(len(piece)) + np.repeat(low - (np.cumsum(counts) - counts), counts)
+        return order.astype(np.int32)[at], piece
 
     def hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which of the pairs stand; each distinct pair is worked out once."""
@@ -146,15 +146,15 @@ class Encoder:
                 else:
                     to -= 1
                     out += [self.bytes[b] for b in reversed(text[to].encode())]
-            self.known[word] = out[::-1]
+            self.known[word] = array("i", out[::-1]).tobytes()
             at += len(word) + 1
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without begin and end tokens."""
         split = [pre_tokens(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.known["\n"] = [self.bytes[10]]
+        self.known["\n"] = array("i", [self.bytes[10]]).tobytes()
         new, size = [], 0
         for word in set().union(*split) - self.known.keys():
             new.append(word)
@@ -164,12 +164,27 @@ class Encoder:
                 new, size = [], 0
         if new:
             self.learn(new)
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+class Decoder:
+    """Turns ids back into text."""
+
+    def __init__(self, model: bytes):
+        processor = load(model)
+        self.parts = [b""] * processor.get_piece_size()
+        for i in range(len(self.parts)):
+            piece = processor.id_to_piece(i)
+            if processor.is_byte(i):
+                self.parts[i] = bytes([int(piece[1:-1], 16)])
+            elif not processor.is_control(i) and not processor.is_unknown(i):
+                self.parts[i] = piece.replace(SPACE, " ").encode()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
-        data = b"".join([self.byte_of[i] if i in self.byte_of else self.pieces.get(i, "").encode() for i in ids])
-        return data.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.parts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -185,12 +200,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
         encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["model"])
-        for batch in batches:
-            rows = list(text_rows([batch]))
-            ids, texts = [i for part, _ in rows for i in part], [t for _, part in rows for t in part]
-            for at in range(0, len(ids), 2_000):
-                found = pa.array(encoder.encode(texts[at : at + 2_000]), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at : at + 2_000], pa.int64()), found], ["doc_id", "token_ids"])
+        for ids, texts in text_rows(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), encoder.encode(texts)], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -198,10 +209,14 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the ``text`` of column ``token_ids``; null ids give null."""
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(model)
+    @F.arrow_udf("string")
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
         for ids in batches:
-            yield ids.map(lambda x: None if x is None else encoder.decode(x))
+            parts = [pa.array([], pa.string())]
+            for at in range(0, len(ids), ROWS_AT_ONCE):
+                some = ids.slice(at, ROWS_AT_ONCE).to_pylist()
+                parts.append(pa.array([None if x is None else decoder.decode(x) for x in some], pa.string()))
+            yield pa.concat_arrays(parts)
 
     return encoded.withColumn("text", texts("token_ids"))
