@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import WORD, written
+from tidemark.settings import broadcast_if_small
 
 MAX_EPOCHS = 3
 SEED = 42
@@ -20,6 +21,8 @@ SEED = 42
 SOURCE_PARTS = 4096
 # Documents per source, on average, from which the last gap to the target is filled.
 GAP_DOCUMENTS = 40
+# Sources whose figures are broadcast at most; a hot one would otherwise meet all its documents in one task.
+BROADCAST_SOURCES = 50_000
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -90,7 +93,7 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
     fits, next_up = F.col("end") <= F.col("rest"), F.col("end") <= F.col("rest") + F.col("reach")
     reach = ranked.groupBy("source_id").agg((F.avg("size") * GAP_DOCUMENTS).alias("reach"))
     gaps = (
-        ranked.join(reach, "source_id")
+        ranked.join(broadcast_if_small(reach, BROADCAST_SOURCES), "source_id")
         .groupBy("source_id")
         .agg(
             (F.max("rest") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("gap"),
@@ -104,7 +107,7 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
     )
     copies = F.col("whole") + (fits | F.array_contains("closing", F.col("doc_id"))).cast("long")
     return (
-        ranked.join(gaps, "source_id")
+        ranked.join(broadcast_if_small(written(gaps, "gaps"), BROADCAST_SOURCES), "source_id")
         .withColumn("copies", copies)
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )

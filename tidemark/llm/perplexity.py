@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import ROWS_AT_ONCE, written
+from tidemark.settings import broadcast_if_small
 
 ORDER = 4
 START, END = "\x02", "\x03"
@@ -29,6 +30,8 @@ MIN_WORDS = 50
 BELOW, ABOVE = 15.0, 30.0
 SYMBOLS = b"#*$%&|<>"
 UNKNOWN_CHARACTER = 1e-4
+# Languages whose figures are broadcast at most; a hot one would otherwise meet all its documents in one task.
+BROADCAST_LANGUAGES = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -242,10 +245,12 @@ def judge(docs: DataFrame, model: LanguageModel, below: float = BELOW, above: fl
     scored = written(scored.withColumn("base_failed", failed), "scores")
     passed = scored.where("NOT base_failed")
     median = passed.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median"))
+    median = broadcast_if_small(median, BROADCAST_LANGUAGES)
     away = F.abs(F.col("log_perplexity") - F.col("median"))
     spread = passed.join(median, "language").groupBy("language", "median").agg(
         F.percentile_approx(away, 0.5, 10_000).alias("spread")
     )
+    spread = broadcast_if_small(spread, BROADCAST_LANGUAGES)
     low, high = F.col("median") - below * F.col("spread"), F.col("median") + above * F.col("spread")
     kept = ~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(low, high), F.lit(False))
     return scored.join(spread, "language", "left").withColumn("kept", kept).drop("median", "spread", "language")
