@@ -16,8 +16,10 @@ from tidemark.llm.common import written
 
 SHARDS = 40
 LEVEL_BITS = 5
-# Documents that one task ranks within a cell of the curve.
-RANKED_ROWS = 100_000
+# A cell of the curve is ranked in parts of about this many documents, or more where the parts of all cells
+# would outnumber RANKED_PARTS.
+RANKED_ROWS = 1_000
+RANKED_PARTS = 100_000
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -66,8 +68,9 @@ def shard(rows: DataFrame, dimensions: list[str], shards: int = SHARDS, bits: in
 
     # At most 2 ** (bits * dimensions) cells, whatever the number of documents.
     cells = hilbert_index(rows.groupBy(*names).agg(F.count("*").alias("_in_cell")), names, bits)
-    parts = F.ceil(F.col("_in_cell") / RANKED_ROWS)
-    placed = rows.join(F.broadcast(cells), names).withColumn("_part", F.pmod(F.xxhash64("doc_id"), parts))
+    part_rows = F.greatest(F.sum("_in_cell").over(Window.partitionBy()) / RANKED_PARTS, F.lit(RANKED_ROWS))
+    cells = cells.withColumn("_parts", F.ceil(F.col("_in_cell") / part_rows))
+    placed = rows.join(F.broadcast(cells), names).withColumn("_part", F.pmod(F.xxhash64("doc_id"), "_parts"))
     counts = placed.groupBy("curve", "_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("curve", "_part").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy()
@@ -81,7 +84,7 @@ def shard(rows: DataFrame, dimensions: list[str], shards: int = SHARDS, bits: in
         .withColumn("_rank", rank)
         .withColumn("shard", F.expr(f"int(_rank * {shards} div _all)"))
         .withColumn("slot", F.expr(f"_rank - (shard * _all + {shards - 1}) div {shards}"))
-        .drop("_in_cell", "_part", "_before", "_all", "_rank", *names)
+        .drop("_in_cell", "_parts", "_part", "_before", "_all", "_rank", *names)
     )
 
 
