@@ -278,11 +278,11 @@ def test_dropped_records_account_for_every_record(spark, sf01):
     assert dropped + K.load_scored_comments(scored).count() == scored.count()
 
 
-def test_scoring_plan_has_no_python_and_broadcasts_lexicon(spark, sf01):
+def test_scoring_plan_has_no_python_and_no_join(spark, sf01):
     df = prepare_jobs.scored_dataset(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Join" not in plan and plan.count("FileScan parquet") == 1
 
 
 def test_blocked_positions_equal_whole_file_window(spark):

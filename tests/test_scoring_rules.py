@@ -38,10 +38,11 @@ CASES = [
 ]
 
 
-def test_rules_match_hand_worked_values(spark, small_lexicon, modifiers):
+@pytest.mark.parametrize("max_literal_rows", [100, 1])
+def test_rules_match_hand_worked_values(spark, small_lexicon, modifiers, max_literal_rows):
     rows = [(i, body) for i, (body, *_rest) in enumerate(CASES)]
     df = spark.createDataFrame(rows, "comment_id long, body string")
-    out = {r.comment_id: r for r in score_comments(df, small_lexicon, modifiers).collect()}
+    out = {r.comment_id: r for r in score_comments(df, small_lexicon, modifiers, max_literal_rows).collect()}
     for i, (body, compound, neg, neu, pos) in enumerate(CASES):
         r = out[i]
         assert (r.compound, r.neg, r.neu, r.pos) == (compound, neg, neu, pos), body
@@ -68,3 +69,11 @@ def test_sum_scores(spark, small_lexicon):
     assert out[1].tokens == 3 and out[1].hits == 3 and out[1].valence_sum == Decimal("1.5")
     assert out[2].tokens == 0 and out[2].hits == 0 and out[2].compound == 0.0
     assert out[3].hits == 0
+
+
+def test_scoring_shuffles_nothing(spark, small_lexicon, modifiers):
+    df = spark.range(100, numPartitions=64).selectExpr("id AS comment_id", "'good stock' AS body")
+    scored = score_comments(df, small_lexicon, modifiers).where("compound > 0")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert scored.count() == 100

@@ -5,18 +5,12 @@ The rules follow the published valence-aware method of Hutto and Gilbert
 words, negation, a contrast word and punctuation emphasis, combined into
 ``neg``, ``neu``, ``pos`` and a normalised ``compound`` score.
 
-Plan shape (per comment row, no per-row Python):
-
-1. Tokens and every context rule that looks at neighbouring tokens are built
-   with higher-order array functions inside the row.  The modifier words are a
-   tiny fixed list, so they become hash-set literals (``IN``), not joins.
-2. Only the per-token structs (row key, lower-cased token, multipliers) are
-   exploded and joined to the lexicon.  The lexicon is broadcast after a size
-   check; only hits survive the inner join.
-3. Hits are summed per row key in exact decimals.  All tokens of a row come
-   from the same input partition, so the partial aggregate collapses them
-   before the shuffle, which then carries one small row per scored comment.
-4. The sums are joined back to the comment rows by the row key.
+Plan shape: a comment is scored inside its row, with no shuffle and no Python.
+The lexicon and the modifier words are small fixed lists, so they become
+hash-set literals; only tokens that the lexicon holds go through the context
+rules, which look at the tokens before them by position.  A lexicon of more
+than MAX_LITERAL_LEXICON_ROWS tokens is joined instead: the tokens are exploded,
+their values summed per row key, and the sums joined back to the comments.
 """
 
 from __future__ import annotations
@@ -48,6 +42,8 @@ QUESTION_MAX_COUNT = 3
 QUESTION_LARGE = Decimal("0.96")
 NORMALIZATION_ALPHA = 15.0
 
+# Largest lexicon turned into literals in the plan; a bigger one is joined.
+MAX_LITERAL_LEXICON_ROWS = 20_000
 # Largest lexicon that is broadcast; a bigger one is joined with a shuffle.
 MAX_BROADCAST_LEXICON_ROWS = 2_000_000
 # Largest modifier list turned into literals in the plan.
@@ -56,6 +52,7 @@ MAX_MODIFIER_ROWS = 10_000
 ROW_KEY = "_row_key"
 _VALENCE = "decimal(4,1)"
 _TOKEN_VALUE = "decimal(28,14)"
+_SUM = "decimal(30,14)"
 
 
 @dataclass(frozen=True)
@@ -237,27 +234,124 @@ def _hit_value(valence: Column, cap: Column, boost: Column, mult: Column) -> Col
     return (v2 * mult).cast(_TOKEN_VALUE)
 
 
+def _lexicon_valences(lexicon: DataFrame, limit: int) -> dict | None:
+    """Valence per token, or None if there are over ``limit`` rows or a token repeats."""
+    valence = F.col("valence").cast(_VALENCE).alias("valence")
+    rows = lexicon.select("token", valence).dropna().limit(limit + 1).collect()
+    valences = {r.token: r.valence for r in rows}
+    return valences if len(rows) <= limit and len(valences) == len(rows) else None
+
+
+def _token_valences(valences: dict) -> Column:
+    """The valence of each token in column ``_low``, null for tokens that the lexicon lacks.
+
+    Written as SQL: thousands of literals take seconds to hand over one by one.
+    """
+
+    def among(tokens: list) -> str:
+        quoted = [t.replace("\\", "\\\\").replace("'", "\\'") for t in sorted(tokens)]
+        return "t IN (" + ", ".join(f"'{t}'" for t in quoted) + ")"
+
+    by_valence: dict = {}
+    for token, valence in valences.items():
+        by_valence.setdefault(valence, []).append(token)
+    if not by_valence:
+        return F.transform("_low", lambda t: F.lit(None).cast(_VALENCE))
+    branches = " ".join(f"WHEN {among(tokens)} THEN {valence}BD" for valence, tokens in sorted(by_valence.items()))
+    # Most tokens are in no list; one look-up settles them.
+    return F.expr(f"transform(_low, t -> CASE WHEN {among(list(valences))} THEN CASE {branches} END END)")
+
+
+def _row_sums(comments: DataFrame, valences: dict, mods: Modifiers, keep_as_is: list) -> DataFrame:
+    """``comments`` with the sums that the scores are made of, worked out inside each row."""
+    d = comments.withColumn("_toks", _kept_tokens(F.col("body"), keep_as_is))
+    # Tokens never hold a space, so the lower-cased list stays aligned with them.
+    d = d.withColumn("_low", F.split(ascii_lower(F.array_join("_toks", " ")), " ", -1))
+    d = d.withColumn("_valences", _token_valences(valences))
+    low = F.col("_low")
+
+    def hit(valence: Column, i: Column) -> Column:
+        boost, mult = F.lit(Decimal("0")), F.lit(Decimal("1"))
+        for n, factor in enumerate(DISTANCE_FACTORS, 1):
+            before = F.get(low, i - n)
+            boost = boost + _weight_of(before, mods.boosters, Decimal("0")) * F.lit(factor)
+            mult = mult * _weight_of(before, mods.negators, Decimal("1"))
+        parts = F.struct(
+            valence.cast(_VALENCE).alias("valence"),
+            _is_upper(F.get(F.col("_toks"), i)).alias("upper"),
+            boost.cast("decimal(12,6)").alias("boost"),
+            mult.cast("decimal(14,8)").alias("mult"),
+            (i + 1).alias("pos"),
+        )
+        return F.when(valence.isNotNull(), parts)
+
+    first = F.lit(None).cast("int")
+    for word in mods.contrast:
+        at = F.array_position(low, word).cast("int")
+        first = F.least(first, F.when(at > 0, at))
+    capitals = F.exists("_toks", _is_upper) & F.exists("_toks", lambda t: _is_cased(t) & ~_is_upper(t))
+    d = d.withColumns(
+        {"_hits": F.filter(F.transform("_valences", hit), lambda h: h.isNotNull()), "_first": first, "_capitals": capitals}
+    )
+
+    def value(h: Column) -> Column:
+        contrast = (
+            F.when(h["pos"] < F.col("_first"), F.lit(CONTRAST_BEFORE))
+            .when(h["pos"] > F.col("_first"), F.lit(CONTRAST_AFTER))
+            .otherwise(F.lit(Decimal("1")))
+        )
+        mult = (h["mult"] * contrast).cast("decimal(14,8)")
+        return _hit_value(h["valence"], F.col("_capitals") & h["upper"], h["boost"], mult)
+
+    d = d.withColumn("_values", F.transform("_hits", value))
+    zero, one = F.lit(Decimal("0")).cast(_SUM), F.lit(Decimal("1"))
+
+    def total(of) -> Column:
+        return F.aggregate("_values", zero, lambda acc, v: (acc + of(v)).cast(_SUM))
+
+    sums = F.struct(
+        total(lambda v: v).alias("_s"),
+        total(lambda v: F.when(v > 0, v + one).otherwise(F.lit(Decimal("0")))).alias("_pm"),
+        total(lambda v: F.when(v < 0, one - v).otherwise(F.lit(Decimal("0")))).alias("_nm"),
+        F.size(F.filter("_values", lambda v: v != 0)).alias("_nz"),
+        F.when(F.col("_toks").isNotNull(), F.size("_toks")).alias("_ntok"),
+        _emphasis(F.col("body")).alias("_emph"),
+    )
+    # Filters on the scores stop at an explode; pushed further down, they would score every comment again.
+    return d.select(*comments.columns, F.explode_outer(F.array(sums)).alias("_sums")).select(*comments.columns, "_sums.*")
+
+
 def score_comments(
     comments: DataFrame,
     lexicon: DataFrame,
     modifiers: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS,
+    max_literal_rows: int = MAX_LITERAL_LEXICON_ROWS,
 ) -> DataFrame:
     """Append ``neg``, ``neu``, ``pos`` and ``compound`` to every row of ``comments``.
 
     ``comments`` needs a ``body`` column; rows with a null body score zero.
-    Every input row gives exactly one output row, repeats included.  It must
-    be a file scan or a materialised table, so that reading it twice gives
-    the rows in the same order (the row key is their position).
+    Every input row gives exactly one output row, repeats included.  With a
+    lexicon of over ``max_literal_rows`` tokens, ``comments`` must be a file scan
+    or a materialised table: it is read twice, and rows are matched by position.
     """
     mods = Modifiers.from_table(modifiers)
     keep_as_is = punctuated_lexicon_tokens(lexicon)
+    valences = _lexicon_valences(lexicon, max_literal_rows)
+    if valences is None:
+        summed = _joined_sums(comments, lexicon, mods, keep_as_is)
+    else:
+        summed = _row_sums(spread_input(comments), valences, mods, keep_as_is)
+    return _finish_scores(summed).drop(ROW_KEY, "_ntok", "_emph", "_s", "_pm", "_nm", "_nz")
+
+
+def _joined_sums(comments: DataFrame, lexicon: DataFrame, mods: Modifiers, keep_as_is: list) -> DataFrame:
+    """The columns of ``_row_sums`` for a lexicon too large for literals."""
     lex = lexicon.select(
         F.col("token").alias("_lex_token"), F.col("valence").cast(_VALENCE).alias("_valence")
     ).where(F.col("_lex_token").isNotNull())
     from tidemark.settings import broadcast_if_small
 
-    lex = broadcast_if_small(lex, max_broadcast_rows)
+    lex = broadcast_if_small(lex, MAX_BROADCAST_LEXICON_ROWS)
 
     # The key is read twice (token sums and the comment rows they join back
     # to), so it is assigned on the input as it is scanned; both reads then
@@ -282,8 +376,7 @@ def score_comments(
     )
 
     base = keyed.withColumn("_emph", _emphasis(F.col("body")))
-    joined_back = base.join(sums, ROW_KEY, "left")
-    return _finish_scores(joined_back).drop(ROW_KEY, "_ntok", "_emph", "_s", "_pm", "_nm", "_nz")
+    return base.join(sums, ROW_KEY, "left")
 
 
 def _finish_scores(df: DataFrame) -> DataFrame:

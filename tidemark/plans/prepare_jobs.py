@@ -57,7 +57,7 @@ def prepare_scored_dataset(spark: SparkSession, base: str, out: str | None = Non
     """
     out = out or files.run_folder(spark, "prepared-scored")
     files.write_batch(scored_dataset(spark, base), out, batch_id)
-    return spark.read.schema(PREPARED_SCHEMA).parquet(out)
+    return spark.read.schema(PREPARED_SCHEMA).parquet(out).select(*PREPARED_SCHEMA.names)
 
 
 def prepare_balanced_dataset(spark: SparkSession, base: str) -> DataFrame:
