@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tidemark.llm import jobs, mixing, perplexity, pii, sentence_pieces, sharding, simhash, substring_dedup, token_counts
-from tidemark.llm.common import components
+from tidemark.llm.common import components, join_spread
 
 SCHEMA = "doc_id long, text string, lang string, source string, fp string, n int"
 
@@ -50,6 +51,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_frequent_and_rare_keys_join_alike(spark):
+    rows = spark.createDataFrame([(k, n) for k in range(6) for n in range(20 if k == 3 else k)], "k int, v int")
+    keys = rows.groupBy("k").agg(F.max("v").alias("top"), F.count("*").alias("n"))
+    found = join_spread(rows, keys.where("k <> 5"), "k", frequent_share=2)
+    expected = rows.where("k <> 5").join(keys.drop("n"), "k")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_simhash_classes_equal_all_pairs(docs, texts):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, max_bits=12).collect()}
     prints = {i: simhash.fingerprint(t) for i, t in texts.items()}

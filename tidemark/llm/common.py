@@ -15,6 +15,9 @@ from tidemark.sources.files import run_folder
 # and carriage return; bytes.split() cuts at exactly these six.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A key with at least one in this many of all rows is frequent; there can't be more frequent keys than that.
+FREQUENT_SHARE = 2048
+
 # Texts that a task turns into Python strings at once.
 ROWS_AT_ONCE = 256
 
@@ -42,6 +45,19 @@ def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
 
 
+def join_spread(rows: DataFrame, keys: DataFrame, key: str, frequent_share: int = FREQUENT_SHARE) -> DataFrame:
+    """Inner join of ``rows`` with ``keys``, which has each value of ``key`` once and its number of rows as ``n``.
+
+    Frequent keys, at most ``frequent_share``, are broadcast, so their rows stay
+    where they are; only the others are dealt out by key.  Both tables are read
+    twice and should be stored ones.
+    """
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * frequent_share >= total
+    hot, rest = F.broadcast(keys.where(frequent).drop("n")), keys.where(~frequent).drop("n")
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (node, root) per linked node.
 

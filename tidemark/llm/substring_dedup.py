@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_rows, written
+from tidemark.llm.common import join_spread, text_rows, written
 
 WINDOW_WORDS = 50
 # An odd multiplier has an inverse modulo 2**64, so one running sum gives the hash of every window.
@@ -94,6 +94,12 @@ def shared_windows(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, hash long, start int")
 
 
+def repeated(found: DataFrame, key: str) -> DataFrame:
+    """(key, first, n) of the keys that several documents of ``found`` hold: the smallest doc_id and the number of rows."""
+    held = found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    return written(held.where("first < last").drop("last"), f"repeated-{key}")
+
+
 def kept_words(words: list[bytes], starts: np.ndarray, window: int) -> list[bytes]:
     """``words`` without the union of the windows at ``starts``."""
     edges = np.zeros(len(words) + window + 1, np.int32)
@@ -114,14 +120,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     seen = written(anchors(docs, window), "anchors")
-    repeated = seen.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    shared = seen.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = join_spread(seen, repeated(seen, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     shared = written(shared, "shared-anchors")
 
-    # Both joins below take the texts by doc_id, and Spark shuffles them once.
-    windows = shared_windows(docs.join(shared.hint("shuffle_merge"), "doc_id", "left"), window)
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    removed = windows.join(first.where("first < last"), "hash").where("doc_id > first")
+    windows = written(shared_windows(docs.join(shared.hint("shuffle_merge"), "doc_id", "left"), window), "windows")
+    removed = join_spread(windows, repeated(windows, "hash"), "hash").where("doc_id > first")
     removed = removed.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
