@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import drop_long_tokens, strip_non_alnum
 from tidemark.functions.thresholds import (
+    NEGATIVE,
     NEUTRAL,
+    POSITIVE,
     is_finite,
     parse_score,
     sentiment_bin,
@@ -136,6 +138,18 @@ def filter_trainable(labelled: DataFrame, min_len: int = MIN_COMMENT_LEN) -> Dat
     ).select("record_id", "label", "comment")
 
 
+def label_prepared_comments(prepared: DataFrame) -> DataFrame:
+    """Classify job input from the prepare job's own output; ``record_id`` is the comment's id.
+
+    Copies and versions of a comment share the id, so a split by it keeps them together.
+    """
+    comment = F.coalesce(cleaned_comment(F.col("body")), F.lit(""))
+    rows = filter_gildings(prepared).select(
+        F.col("comment_id").alias("record_id"), sentiment_label(F.col("compound")).alias("label"), comment.alias("comment")
+    )
+    return filter_trainable(rows)
+
+
 def load_scored_comments(scored: DataFrame, compat: bool = False) -> DataFrame:
     """Classify job input: ``record_id, label, comment`` of usable records."""
     return filter_trainable(labelled_records(scored, compat))
@@ -478,6 +492,25 @@ def evaluate_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
+def results_per_label(predictions: DataFrame, model: str) -> DataFrame:
+    """One row: test rows of each label, and how many of them ``model`` predicts correctly."""
+    right = F.col("prediction") == F.col("label")
+    counts = predictions.agg(
+        F.count_if(F.col("label") == NEGATIVE).alias("negatives"),
+        F.count_if(F.col("label") == POSITIVE).alias("positives"),
+        F.count_if((F.col("label") == NEGATIVE) & right).alias("negatives_right"),
+        F.count_if((F.col("label") == POSITIVE) & right).alias("positives_right"),
+    )
+    accuracy = F.expr("try_divide(negatives_right + positives_right, negatives + positives)")
+    return counts.select(F.lit(model).alias("model"), "*", accuracy.alias("accuracy"))
+
+
+def majority_label(train: DataFrame) -> int:
+    """The commoner label; negative on a tie."""
+    counts = train.agg(F.count_if(F.col("label") == NEGATIVE), F.count_if(F.col("label") == POSITIVE)).first()
+    return POSITIVE if counts[1] > counts[0] else NEGATIVE
+
+
 def preview_predictions(predictions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` test rows with the smallest record_id, text untruncated."""
     return (

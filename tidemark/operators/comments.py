@@ -258,6 +258,22 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, max_broadcast_rows: int
     )
 
 
+def lexicon_candidates(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """Per token that ``known`` (token) lacks: comments holding it, and their mean compound."""
+    rows = scored.select("compound", F.explode(F.array_distinct(body_tokens(F.col("body")))).alias("token"))
+    per_token = rows.groupBy("token").agg(F.count("*").alias("comments"), F.avg("compound").alias("mean_compound"))
+    return per_token.join(known, "token", "left_anti")
+
+
+def predicted_over_time(predicted: DataFrame) -> DataFrame:
+    """Per (clean subreddit, UTC day): comments, those predicted positive, and their share."""
+    day = utc_day(F.col("created_utc")).alias("day")
+    counts = predicted.groupBy(clean_subreddit(F.col("subreddit")).alias("subreddit"), day).agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == 1).alias("positive")
+    )
+    return counts.withColumn("positive_share", F.col("positive") / F.col("n"))
+
+
 def approx_vocabulary_size(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct lower-cased white-space tokens of all bodies.
 

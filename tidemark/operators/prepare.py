@@ -150,7 +150,8 @@ def prepare_balanced(
 ) -> DataFrame:
     """Prepare job: scored rows cut to the first m rows of every bin."""
     scored = prepare_scored(raw, lexicon, modifiers, min_len, cap, keep_order_columns=True)
-    kept = balance_first_rows(scored, _input_order(), _order_micros())
+    order = _input_order() + [F.col(c).asc_nulls_first() for c in ("gildings", "subreddit")]
+    kept = balance_first_rows(scored, order, _order_micros())
     return kept.select(*OUTPUT_COLUMNS)
 
 

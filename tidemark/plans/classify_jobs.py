@@ -7,6 +7,7 @@ and save fitted pipelines under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,9 @@ from tidemark.functions.text import clean_lower as clean_lower_expr
 from tidemark.functions.text import strip_non_alnum as strip_expr
 from tidemark.functions.thresholds import is_finite, sentiment_class as class_expr
 from tidemark.operators import classify as K
+from tidemark.operators import comments as C
 from tidemark.operators import prepare as P
+from tidemark.plans.prepare_jobs import prepare_balanced_dataset
 from tidemark.sources import files, tables
 
 
@@ -218,3 +221,39 @@ def predict_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
         label.alias("label"),
         F.when(label == 0, "Negative").when(label == 1, "Positive").otherwise("Neutral").alias("class"),
     )
+
+
+def train_on_forum_comments(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """From raw comments to a tested model: prepare the balanced dataset, train on it, predict its test rows.
+
+    The model replaces what is at ``model_path``, by default a new folder.
+    """
+    comments = K.label_prepared_comments(prepare_balanced_dataset(spark, base))
+    model, predictions = K.fit_and_predict(K.word2vec_forest_pipeline(), comments)
+    K.save_model(model, model_path or os.path.join(files.run_folder(spark, "sentiment-model"), "model"))
+    logging.getLogger(__name__).info(K.evaluate_predictions(predictions).first()["message"])
+    return predictions.select(F.col("record_id").alias("comment_id"), "label", "comment", "prediction")
+
+
+def compare_sentiment_models(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out results per label of each kind of model, beside a constant guess."""
+    comments = labelled(spark, base)
+    width = K.token_vocabulary_count(comments)
+    pipelines = {
+        "word_vector_forest": K.word2vec_forest_pipeline(),
+        "tfidf_forest": K.tfidf_forest_pipeline(width),
+        "naive_bayes": K.naive_bayes_pipeline(width),
+    }
+    train, test = K.train_test_split(comments)
+    results = K.results_per_label(test.withColumn("prediction", F.lit(K.majority_label(train))), "majority")
+    for name, pipeline in pipelines.items():
+        results = results.unionByName(K.results_per_label(K.fit_and_predict(pipeline, comments)[1], name))
+    return results
+
+
+def predicted_sentiment_over_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per subreddit and day, the share of comments that the trained model takes for positive."""
+    model = K.load_model(train_and_save(spark, base)[0])
+    raw = P.filter_min_length(P.drop_incomplete(tables.forum_comments(spark, base)))
+    cleaned = raw.select("subreddit", "created_utc", F.coalesce(K.cleaned_comment(F.col("body")), F.lit("")).alias("comment"))
+    return C.predicted_over_time(model.transform(cleaned))

@@ -163,6 +163,13 @@ def lexicon_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def lexicon_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens that the lexicon lacks, with the sentiment of the comments around them."""
+    raw, lex, mods = _inputs(spark, base)
+    scored = score_comments(raw.where(F.col("body").isNotNull()).select("comment_id", "body"), lex, mods)
+    return C.lexicon_candidates(scored, lex.select("token").unionByName(mods.select("token")))
+
+
 def approx_vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
     return C.approx_vocabulary_size(tables.forum_comments(spark, base).select("body"))
 

@@ -9,8 +9,10 @@ and a job restarted after a stop rewrites the same folders.
 
 from __future__ import annotations
 
+import csv
 import os
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,60 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.withColumns({n: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for n, c in texts.items()})
 
 
+# What the prepare job needs of a raw comment file.
+COMMENT_CSV = T.StructType(
+    [
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("gildings", T.StringType()),
+        T.StructField("subreddit", T.StringType()),
+    ]
+)
+
+
+def csv_header(spark: SparkSession, path: str) -> tuple:
+    """Column names in the first line of the CSV file at ``path``."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = _hadoop_fs(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+
+
+def read_comment_csv(spark: SparkSession, path: str, schema: T.StructType = COMMENT_CSV) -> DataFrame:
+    """The columns of ``schema`` from the headed CSV files under ``path``, each taken by its name.
+
+    Files may order their columns differently and hold others; those with
+    equal headers are read in one scan.  A file that lacks a column is an
+    error.  Empty fields are null, and any other text stays as it is.  Files
+    without any line are left out.
+    """
+    layouts = defaultdict(list)
+    for name in spark.read.text(path).inputFiles():
+        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name)).toString()
+        header = csv_header(spark, file)
+        missing = [c for c in schema.names if c not in header]
+        if header and missing:
+            raise ValueError(f"{file} has no column {', '.join(missing)}")
+        if header:
+            layouts[header].append(file)
+    found = spark.createDataFrame([], schema)
+    for header, names in layouts.items():
+        # The first column of each name counts; others get a name of their own.
+        columns = [c if c in schema.names and header.index(c) == n else f"_other{n}" for n, c in enumerate(header)]
+        texts = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        rows = spark.read.schema(texts).options(**CSV_READ_OPTIONS | {"nullValue": ""}).csv(names)
+        found = found.unionByName(
+            rows.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
+        )
+    return found
+
+
 # ---------------------------------------------------------------- batches
 
 
