@@ -114,9 +114,8 @@ class Encoder:
         unknown = np.unique(pairs[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pairs])
         if len(unknown):
             found = [self.stands(p // self.size - 1, p % self.size) for p in unknown.tolist()]
-            every = np.concatenate([self.pairs, unknown])
-            order = np.argsort(every)
-            self.pairs, self.standing = every[order], np.concatenate([self.standing, found])[order]
+            at = np.searchsorted(self.pairs, unknown)
+            self.pairs, self.standing = np.insert(self.pairs, at, unknown), np.insert(self.standing, at, found)
             at = np.searchsorted(self.pairs, pairs)
         return self.standing[at]
 
