@@ -157,6 +157,36 @@ def test_quality_rules(docs, texts):
     assert common > noise
 
 
+def prose(rng, count, syllables="ka lo mi ren tu sa vel dor ni pe"):
+    """Made-up documents of one language: words of one to four syllables."""
+    parts = syllables.split()
+    words = ["".join(rng.choices(parts, k=rng.choice([1, 2, 2, 3, 4]))) for _ in range(2_000)]
+    return [" ".join(rng.choices(words, k=rng.randint(150, 400))) for _ in range(count)]
+
+
+def verdicts(spark, texts, languages=None):
+    rows = [(i, t, x) for i, (t, x) in enumerate(zip(texts, languages or ["en"] * len(texts)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    return {r.doc_id: r.kept for r in perplexity.judge(docs, perplexity.fit(docs)).collect()}
+
+
+def test_documents_beyond_either_limit_are_rejected(spark):
+    clean = prose(random.Random(5), 200)
+    # Made-up junk: table cells and words with symbols attached.
+    table, symbols = clean[0].replace(" ", " | "), clean[1].replace(" ", "%%% ")
+    kept = verdicts(spark, [*clean, table, symbols])
+    assert not kept[200] and not kept[201]
+    assert sum(kept[i] for i in range(200)) >= 190
+
+
+def test_limits_part_labelled_junk_from_clean_documents(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("doc_id % 2 = 1")
+    judged = perplexity.judge(docs, perplexity.fit(docs)).where("NOT base_failed").join(labels, "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[0] < 0.3 and share[1] > 0.94
+
+
 def test_empty_tables(spark, model):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(none).count() == 0

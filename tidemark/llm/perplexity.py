@@ -3,8 +3,8 @@
 The model is a modified Kneser-Ney one.  Spark counts the distinct words of
 every language over all documents and from them the n-grams inside words.  A
 task looks them up in sorted arrays of hashes.  Documents whose perplexity lies
-far above or below what is usual in their language are rejected: noise above,
-endless repetition of a few common words below.
+far above or below what is usual in their language are rejected: noise and words
+full of symbols above, the short cells of tables and endless repetition below.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import ROWS_AT_ONCE, written
@@ -26,8 +26,9 @@ START, END = "\x02", "\x03"
 # N-grams rarer than one in this many are left to their shorter forms, which bounds the arrays.
 KEPT_SHARE = 1 << 20
 MIN_WORDS = 50
-# Widths of the band around a language's median log perplexity, in median absolute deviations.
-BELOW, ABOVE = 15.0, 30.0
+# Limits around a language's medians, in median absolute deviations: of the log perplexity per word below
+# and above, and per character above.  Half of the labelled documents set them, the other half tests them.
+WORD_BELOW, WORD_ABOVE, CHARACTER_ABOVE = 4.0, 10.0, 8.0
 SYMBOLS = b"#*$%&|<>"
 UNKNOWN_CHARACTER = 1e-4
 # Languages whose figures are broadcast at most; a hot one would otherwise meet all its documents in one task.
@@ -230,27 +231,38 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, schema)
 
 
-def judge(docs: DataFrame, model: LanguageModel, below: float = BELOW, above: float = ABOVE) -> DataFrame:
+def judge(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The figures of ``score`` with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than MIN_WORDS words, or more than half of them in
     repeated three-word windows.  Others are kept if their log perplexity lies
-    within the band of their language, ``below`` and ``above`` its median in
+    within the limits of their language, which follow from the medians and
     median absolute deviations of all documents that passed the base rules.
-    Null and empty texts have no words and fail.  A null language is one of its
-    own.  Repeated rows are judged alike; other columns are ignored.
+    Symbols attached to words raise the perplexity per word, separators between
+    them lower it.  Null and empty texts have no words and fail.  A null
+    language is one of its own.  Repeated rows are judged alike; other columns
+    are ignored.
     """
     scored = score(docs, model)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = written(scored.withColumn("base_failed", failed), "scores")
-    passed = scored.where("NOT base_failed")
-    median = passed.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median"))
-    median = broadcast_if_small(median, BROADCAST_LANGUAGES)
-    away = F.abs(F.col("log_perplexity") - F.col("median"))
-    spread = passed.join(median, "language").groupBy("language", "median").agg(
-        F.percentile_approx(away, 0.5, 10_000).alias("spread")
-    )
-    spread = broadcast_if_small(spread, BROADCAST_LANGUAGES)
-    low, high = F.col("median") - below * F.col("spread"), F.col("median") + above * F.col("spread")
-    kept = ~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(low, high), F.lit(False))
-    return scored.join(spread, "language", "left").withColumn("kept", kept).drop("median", "spread", "language")
+    per_character = F.col("log_perplexity")
+    per_word = per_character * (1 + F.try_divide("word_chars", "n_words"))
+    usual = usual_values(scored.where("NOT base_failed"), {"character": per_character, "word": per_word})
+    within = per_word.between(
+        F.col("word_median") - WORD_BELOW * F.col("word_spread"), F.col("word_median") + WORD_ABOVE * F.col("word_spread")
+    ) & (per_character <= F.col("character_median") + CHARACTER_ABOVE * F.col("character_spread"))
+    kept = ~F.col("base_failed") & F.coalesce(within, F.lit(False))
+    return scored.join(usual, "language", "left").withColumn("kept", kept).drop("language", *usual.columns)
+
+
+def usual_values(passed: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per language of ``passed``, the median and the median absolute deviation (``spread``) of each measure."""
+    medians = [F.percentile_approx(m, 0.5, 10_000).alias(f"{name}_median") for name, m in measures.items()]
+    medians = broadcast_if_small(passed.groupBy("language").agg(*medians), BROADCAST_LANGUAGES)
+    spreads = [
+        F.percentile_approx(F.abs(m - F.col(f"{name}_median")), 0.5, 10_000).alias(f"{name}_spread")
+        for name, m in measures.items()
+    ]
+    usual = passed.join(medians, "language").groupBy(*medians.columns).agg(*spreads)
+    return broadcast_if_small(usual, BROADCAST_LANGUAGES)
