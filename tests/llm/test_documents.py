@@ -157,6 +157,14 @@ def test_quality_rules(docs, texts):
     assert common > noise
 
 
+def test_rare_grams_count_as_much_as_frequent_ones(docs):
+    whole, split = perplexity.fit(docs), perplexity.fit(docs, 50)
+    assert whole.rare is None and len(split.grams) < len(whole.grams) / 2
+    want = {r.doc_id: r.log_perplexity for r in perplexity.score(docs, whole).collect()}
+    got = {r.doc_id: r.log_perplexity for r in perplexity.score(docs, split).collect()}
+    assert got == pytest.approx(want)
+
+
 def prose(rng, count, syllables="ka lo mi ren tu sa vel dor ni pe"):
     """Made-up documents of one language: words of one to four syllables."""
     parts = syllables.split()

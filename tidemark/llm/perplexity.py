@@ -2,7 +2,9 @@
 
 The model is a modified Kneser-Ney one.  Spark counts the distinct words of
 every language over all documents and from them the n-grams inside words.  A
-task looks them up in sorted arrays of hashes.  Documents whose perplexity lies
+task looks the frequent ones up in sorted arrays of hashes; words that hold
+others meet their n-grams in a join, so the model may outgrow any machine.
+Documents whose perplexity lies
 far above or below what is usual in their language are rejected: noise and words
 full of symbols above, the short cells of tables and endless repetition below.
 """
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from tidemark.settings import broadcast_if_small
 
 ORDER = 4
 START, END = "\x02", "\x03"
-# N-grams rarer than one in this many are left to their shorter forms, which bounds the arrays.
-KEPT_SHARE = 1 << 20
+# N-grams with at least one in this many of all characters are broadcast, which bounds the arrays; others are joined.
+FREQUENT_SHARE = 1 << 20
 MIN_WORDS = 50
 # Limits around a language's medians, in median absolute deviations: of the log perplexity per word below
 # and above, and per character above.  Half of the labelled documents set them, the other half tests them.
@@ -118,8 +121,8 @@ def count_grams(words: DataFrame) -> DataFrame:
     return grams.groupBy("language", "length", "gram", "context", "suffix", "is_whole").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(grams: DataFrame, kept_share: int = KEPT_SHARE) -> DataFrame:
-    """(gram, own, backoff): a gram's discounted share in its context, and what its followers leave to shorter grams.
+def kneser_ney(grams: DataFrame) -> DataFrame:
+    """(gram, own, backoff, n): a gram's discounted share in its context, and what its followers leave to shorter grams.
 
     The longest grams, and those at a word's start, weigh by occurrences;
     others by how many different characters precede them.
@@ -137,47 +140,71 @@ def kneser_ney(grams: DataFrame, kept_share: int = KEPT_SHARE) -> DataFrame:
         discounts = discounts.withColumn(f"d{i}", F.coalesce(F.when((d > 0) & (d < i), d), F.lit(0.5 * i)))
     less = F.when(F.col("weight") == 1, F.col("d1")).when(F.col("weight") == 2, F.col("d2")).otherwise(F.col("d3"))
     cut = weighed.join(discounts, ["language", "length"]).withColumn("less", less)
-    contexts = cut.groupBy("context").agg(F.sum("weight").alias("all"), (F.sum("less") / F.sum("weight")).alias("left"))
-    total = weighed.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    kept = cut.where(F.col("n") * kept_share >= total).join(contexts, "context")
-    own = kept.select("gram", ((F.col("weight") - F.col("less")) / F.col("all")).alias("own"), F.lit(None).alias("backoff"))
-    backoff = kept.select(F.col("context").alias("gram"), F.lit(None).alias("own"), F.col("left").alias("backoff"))
+    contexts = cut.groupBy("context").agg(
+        F.sum("weight").alias("all"), (F.sum("less") / F.sum("weight")).alias("left"), F.sum("n").alias("n")
+    )
+    share = (F.col("weight") - F.col("less")) / F.col("all")
+    own = cut.join(contexts.drop("n"), "context").select("gram", share.alias("own"), F.lit(None).alias("backoff"), "n")
+    backoff = contexts.select(F.col("context").alias("gram"), F.lit(None).alias("own"), F.col("left").alias("backoff"), "n")
     return own.unionByName(backoff).groupBy("gram").agg(
-        F.coalesce(F.max("own"), F.lit(0.0)).alias("own"), F.coalesce(F.max("backoff"), F.lit(1.0)).alias("backoff")
+        F.coalesce(F.max("own"), F.lit(0.0)).alias("own"),
+        F.coalesce(F.max("backoff"), F.lit(1.0)).alias("backoff"),
+        F.max("n").alias("n"),
     )
 
 
 class LanguageModel:
-    """N-grams as sorted hashes with their shares and backoff weights."""
+    """N-grams as sorted hashes with their shares and backoff weights; ``rare`` is a table of those not in the arrays."""
 
-    def __init__(self, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray):
+    def __init__(self, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray, rare: DataFrame | None = None):
         self.arrays = self.grams, self.own, self.backoff = grams, own, backoff
+        self.rare = rare
 
     @classmethod
-    def of(cls, table: pa.Table) -> LanguageModel:
+    def of(cls, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray, rare: DataFrame | None = None) -> LanguageModel:
         """The entry at the end is what every unknown gram gets."""
-        grams = table.column("gram").to_numpy().view(np.uint64)
         order = np.argsort(grams)
-        own, backoff = table.column("own").to_numpy()[order], table.column("backoff").to_numpy()[order]
-        return cls(np.append(grams[order], np.uint64(0)), np.append(own, 0.0), np.append(backoff, 1.0))
+        return cls(np.append(grams[order], np.uint64(0)), np.append(own[order], 0.0), np.append(backoff[order], 1.0), rare)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each gram stands in the arrays, -1 if it doesn't."""
+        at = np.searchsorted(self.grams[:-1], hashes)
+        return np.where(self.grams[at] == hashes, at, -1)
 
     def log_probabilities(self, language: str, words: list[str]) -> np.ndarray:
-        """Natural log probability of each word, its end included."""
+        """Natural log probability of each word, its end included, by the grams in the arrays."""
+        return self.look_up(language, words)[0]
+
+    def look_up(
+        self, language: str, words: list[str], more: LanguageModel | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log probabilities, and (word, gram) for each gram that the arrays lack; ``more`` is asked for those."""
         hashes, place, word = gram_hashes(language, words)
-        at = np.searchsorted(self.grams[:-1], hashes)
-        at[self.grams[at] != hashes] = len(self.grams) - 1
+        at = self.places(hashes)
         own, backoff = self.own[at], self.backoff[at]
+        lacking = np.nonzero((at < 0) & (hashes != 0))
+        if more:
+            found = more.places(hashes[lacking])
+            own[lacking], backoff[lacking] = more.own[found], more.backoff[found]
         chance = np.full(len(place), UNKNOWN_CHARACTER)
         for n in range(1, ORDER + 1):
             longer = own[:, n] + np.roll(backoff[:, n - 1], 1) * chance
             chance = np.where(place >= max(1, n - 1), longer, chance)
-        return np.bincount(word, weights=np.where(place > 0, np.log(chance), 0), minlength=len(words))
+        logs = np.bincount(word, weights=np.where(place > 0, np.log(chance), 0), minlength=len(words))
+        return logs, word[lacking[0]], hashes[lacking]
 
 
-def fit(docs: DataFrame, kept_share: int = KEPT_SHARE) -> LanguageModel:
+def fit(docs: DataFrame, frequent_share: int = FREQUENT_SHARE) -> LanguageModel:
     """The model of all texts of ``docs`` (doc_id, text, lang)."""
     words = written(count_words(docs.select("doc_id", "text", "lang")), "words")
-    return LanguageModel.of(kneser_ney(count_grams(words), kept_share).toArrow())
+    grams = written(kneser_ney(count_grams(words)), "model")
+    # Each character ends one gram of each length.
+    total = words.agg(F.sum(F.col("n") * (F.char_length("word") + 1))).first()[0] or 0
+    frequent = F.col("n") * frequent_share >= total
+    table = grams.where(frequent).toArrow()
+    hashes, own, backoff = (table.column(c).to_numpy() for c in ("gram", "own", "backoff"))
+    rare = grams.where(~frequent).drop("n")
+    return LanguageModel.of(hashes.view(np.uint64), own, backoff, None if rare.isEmpty() else rare)
 
 
 def text_figures(data: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
@@ -197,8 +224,12 @@ def text_figures(data: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The figures of each document of ``docs`` (doc_id, text, lang), and its log perplexity per character."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.arrays)
+    """The figures of each document of ``docs`` (doc_id, text, lang), and its log perplexity per character.
+
+    Words with n-grams outside the broadcast arrays are set aside as ``open``
+    and scored once each, together with the rare n-grams they hold.
+    """
+    shared, has_rare = docs.sparkSession.sparkContext.broadcast(model.arrays), model.rare is not None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, float]] = {}
@@ -216,19 +247,69 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     new = list({w for words, x in zip(split, languages) if x == language for w in words} - scored.keys())
                     for n in range(0, len(new), 20_000):
                         some = new[n : n + 20_000]
-                        scored.update(zip(some, model.log_probabilities(language, [w.decode() for w in some]).tolist()))
+                        logs, lacking, _ = model.look_up(language, [w.decode() for w in some])
+                        if has_rare:
+                            logs[lacking] = np.nan
+                        scored.update(zip(some, logs.tolist()))
                 for data, words, language in zip(texts, split, languages):
                     figures = text_figures(data, words)
                     scored = known[language]
-                    loss = -sum([scored[w] for w in words]) / (figures[0] + len(words)) if words else None
-                    rows.append((language, len(words), *figures, loss))
-                kinds = (pa.string(), *[pa.int64()] * 5, pa.float64())
+                    logs, still_open = [scored[w] for w in words], []
+                    total = sum(logs)
+                    if total != total:
+                        still_open = [w for w, x in zip(words, logs) if x != x]
+                        total = sum([x for x in logs if x == x])
+                    rows.append((language, len(words), *figures, total, still_open))
+                kinds = (pa.string(), *[pa.int64()] * 5, pa.float64(), pa.list_(pa.string()))
                 columns = [pa.array(x, t) for x, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
-    names = ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
-    schema = "doc_id long, language string, " + ", ".join(f"{n} long" for n in names[2:7]) + ", log_perplexity double"
-    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, schema)
+    names = ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "logs", "open"]
+    schema = "doc_id long, language string, " + ", ".join(f"{n} long" for n in names[2:7]) + ", logs double, open array<string>"
+    figures = docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, schema)
+    if has_rare:
+        figures = written(figures.withColumn("row", F.monotonically_increasing_id()), "figures")
+        opened = figures.select("row", "language", F.explode("open").alias("word"))
+        closed = rare_words(opened.select("language", "word").distinct(), model.rare, shared)
+        more = opened.join(closed, ["language", "word"]).groupBy("row").agg(F.sum("log").alias("more"))
+        figures = figures.drop("open").join(more, "row", "left").withColumn("logs", F.col("logs") + F.coalesce("more", F.lit(0.0)))
+    return figures.select(*names[:7], F.try_divide(-F.col("logs"), F.col("word_chars") + F.col("n_words")).alias("log_perplexity"))
+
+
+def rare_words(words: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
+    """(language, word, log) of distinct ``words`` (language, word): log probabilities by the ``shared`` arrays and ``rare``."""
+
+    def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, list[str]]]:
+        languages, texts = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
+        for language in dict.fromkeys(languages.tolist()):
+            mine = np.flatnonzero(languages == language)
+            yield language, mine, texts[mine].tolist()
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(*shared.value)
+        for batch in batches:
+            for language, mine, texts in by_language(batch):
+                _, word, gram = model.look_up(language, texts)
+                rows = batch.take(pa.array(mine[word]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(gram.view(np.int64))], ["language", "word", "gram"])
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(*shared.value)
+        for batch in batches:
+            found = batch.column(2).flatten()
+            gram, first = np.unique(found.field("gram").to_numpy().view(np.uint64), return_index=True)
+            more = LanguageModel.of(gram, *[found.field(c).to_numpy()[first] for c in ("own", "backoff")])
+            for language, mine, texts in by_language(batch):
+                logs = pa.array(model.look_up(language, texts, more)[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(texts), pa.string()), pa.array(texts, pa.string()), logs], ["language", "word", "log"]
+                )
+
+    entry = F.struct("gram", F.coalesce("own", F.lit(0.0)).alias("own"), F.coalesce("backoff", F.lit(1.0)).alias("backoff"))
+    grams = words.mapInArrow(lacking, "language string, word string, gram long").join(rare, "gram", "left")
+    return grams.groupBy("language", "word").agg(F.collect_list(entry).alias("grams")).mapInArrow(
+        scored, "language string, word string, log double"
+    )
 
 
 def judge(docs: DataFrame, model: LanguageModel) -> DataFrame:
