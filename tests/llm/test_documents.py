@@ -187,6 +187,13 @@ def test_documents_beyond_either_limit_are_rejected(spark):
     assert sum(kept[i] for i in range(200)) >= 190
 
 
+def test_copies_and_tiny_languages_reject_no_clean_documents(spark):
+    clean = prose(random.Random(6), 100)
+    kept = verdicts(spark, [*clean, *clean[:1] * 150, *prose(random.Random(7), 2)], ["en"] * 250 + ["de"] * 2)
+    assert sum(kept[i] for i in range(1, 100)) >= 94
+    assert kept[0] and all(kept[i] for i in range(100, 252))
+
+
 def test_limits_part_labelled_junk_from_clean_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").where("doc_id % 2 = 1")

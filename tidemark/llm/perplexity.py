@@ -32,6 +32,11 @@ MIN_WORDS = 50
 # Limits around a language's medians, in median absolute deviations: of the log perplexity per word below
 # and above, and per character above.  Half of the labelled documents set them, the other half tests them.
 WORD_BELOW, WORD_ABOVE, CHARACTER_ABOVE = 4.0, 10.0, 8.0
+# The least deviations that limits are drawn from, half of what prose shows; they widen where a language has few texts.
+LEAST_SPREAD = {"word": 0.1, "character": 0.01}
+FEW_TEXTS = 100
+# A text with at least one in this many of its language's documents is learned once; copies would shape the model.
+COPIED_SHARE = 1000
 SYMBOLS = b"#*$%&|<>"
 UNKNOWN_CHARACTER = 1e-4
 # Languages whose figures are broadcast at most; a hot one would otherwise meet all its documents in one task.
@@ -59,6 +64,18 @@ def gram_hashes(language: str, words: list[str]) -> tuple[np.ndarray, np.ndarray
     return hashes, place, word
 
 
+def without_mass_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, lang) of ``docs`` with one row for each text that makes up a good part of its language."""
+    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    docs = docs.withColumn("copy", F.xxhash64("lang", "text"))
+    copies = written(docs.groupBy("lang", "copy").agg(F.count("*").alias("n")), "copies")
+    sizes = copies.groupBy("lang").agg(F.sum("n").alias("size"))
+    many = copies.where("n > 1").join(sizes, "lang").where(F.col("n") * COPIED_SHARE >= F.col("size")).select("copy")
+    many = broadcast_if_small(written(many, "copied"), COPIED_SHARE * 1000)
+    once = docs.join(many, "copy", "left_semi").dropDuplicates(["copy"])
+    return docs.join(many, "copy", "left_anti").unionByName(once).drop("copy")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(language, word, n) over all texts of ``docs`` (doc_id, text, lang)."""
 
@@ -196,7 +213,7 @@ class LanguageModel:
 
 def fit(docs: DataFrame, frequent_share: int = FREQUENT_SHARE) -> LanguageModel:
     """The model of all texts of ``docs`` (doc_id, text, lang)."""
-    words = written(count_words(docs.select("doc_id", "text", "lang")), "words")
+    words = written(count_words(without_mass_copies(docs)), "words")
     grams = written(kneser_ney(count_grams(words)), "model")
     # Each character ends one gram of each length.
     total = words.agg(F.sum(F.col("n") * (F.char_length("word") + 1))).first()[0] or 0
@@ -318,7 +335,8 @@ def judge(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_failed``: fewer than MIN_WORDS words, or more than half of them in
     repeated three-word windows.  Others are kept if their log perplexity lies
     within the limits of their language, which follow from the medians and
-    median absolute deviations of all documents that passed the base rules.
+    median absolute deviations of all different texts that passed the base
+    rules, so copies of one text don't narrow them.
     Symbols attached to words raise the perplexity per word, separators between
     them lower it.  Null and empty texts have no words and fail.  A null
     language is one of its own.  Repeated rows are judged alike; other columns
@@ -338,12 +356,17 @@ def judge(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def usual_values(passed: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """Per language of ``passed``, the median and the median absolute deviation (``spread``) of each measure."""
+    """Per language of ``passed``, the median and the median absolute deviation (``spread``) of each measure.
+
+    Copies have the same figures and count once.
+    """
+    figures = [c for c in passed.columns if c not in ("doc_id", "log_perplexity")]
+    passed = passed.select(*figures, F.round("log_perplexity", 9).alias("log_perplexity")).distinct()
     medians = [F.percentile_approx(m, 0.5, 10_000).alias(f"{name}_median") for name, m in measures.items()]
     medians = broadcast_if_small(passed.groupBy("language").agg(*medians), BROADCAST_LANGUAGES)
-    spreads = [
-        F.percentile_approx(F.abs(m - F.col(f"{name}_median")), 0.5, 10_000).alias(f"{name}_spread")
-        for name, m in measures.items()
-    ]
+    spreads = []
+    for name, m in measures.items():
+        spread = F.percentile_approx(F.abs(m - F.col(f"{name}_median")), 0.5, 10_000)
+        spreads.append(F.greatest(spread, LEAST_SPREAD[name] * (1 + FEW_TEXTS / F.count("*"))).alias(f"{name}_spread"))
     usual = passed.join(medians, "language").groupBy(*medians.columns).agg(*spreads)
     return broadcast_if_small(usual, BROADCAST_LANGUAGES)
