@@ -117,6 +117,17 @@ def test_mix_meets_its_targets(docs):
     assert len(mixing.mixed_documents(docs, mixing.repeating_weights(1)).columns) == len(docs.columns)
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    rng = random.Random(8)
+    sizes = [rng.randint(20, 200) for _ in range(600)] + [30_000]
+    rows = [(i, "w " * n, x) for x in ("a", "b") for i, n in enumerate(sizes, 1000 * (x == "b"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        mixed = mixing.mix(docs, mixing.repeating_weights(1, 3), seed=seed)
+        for r in mixed.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+            assert 0 <= r.target - r.taken < r.source_size / 1000
+
+
 def test_water_filling_clamps_in_turn(spark):
     sources = spark.createDataFrame([("a", 10, 8.0), ("b", 100, 1.0), ("c", 40, 3.0)], "source string, source_size long, weight double")
     # a is clamped at 20, b and c share the other 130 by 1 to 3; c then at 80 leaves 50 to b.

@@ -60,8 +60,9 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
     ``size`` is the number of words; ``weight`` is evaluated on the table of
     sources.  ``copies`` is how often the mix takes the document and ``taken``
     the words that gives.  Beyond the whole repetitions, documents are taken
-    once more in a seeded random order as long as they fit into the target, and
-    some of those next in that order fill what is then missing.
+    once more in a seeded random order as long as they fit into the target.
+    Documents too long for what is then missing are passed over, and later ones
+    fill it.
 
     Null sources are a source of their own; null and empty texts have size 0,
     and a source without words has target 0.  Rows that share a doc_id are
@@ -86,18 +87,26 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
 
     up_to = Window.partitionBy("source_id", "d.part").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     ranked = sizes.alias("d").join(parts.alias("p"), F.expr("d.source <=> p.source AND d.part = p.part"))
-    end = (F.col("before") + F.sum("size").over(up_to)).alias("end")
-    ranked = written(ranked.select("d.*", "source_id", "source_size", "target", "whole", "rest", end), "ranked")
-
-    # The documents that follow the last one that fits, a few dozen, fill the gap from the largest down.
-    fits, next_up = F.col("end") <= F.col("rest"), F.col("end") <= F.col("rest") + F.col("reach")
-    reach = ranked.groupBy("source_id").agg((F.avg("size") * GAP_DOCUMENTS).alias("reach"))
+    more = (F.col("before") + F.sum("size").over(up_to) <= F.col("rest")).alias("more")
+    ranked = written(ranked.select("d.*", "source_id", "source_size", "target", "whole", "rest", more), "ranked")
+
+    # While a gap is wider than a few dozen documents, those that fit into it are taken in order.
+    filled = None
+    while True:
+        following = next_in_order(ranked)
+        wide = following.where("gap > reach").agg(F.countDistinct("source_id"), F.sum(F.when(F.col("more"), F.col("size")))).first()
+        if not wide[0] or wide == filled:
+            break
+        filled = wide
+        more = F.col("more") | F.coalesce(F.col("end") <= F.col("gap"), F.lit(False))
+        ranked = written(following.withColumn("more", more).select(ranked.columns), "ranked")
+
+    # The next few dozen fill the last gap from the largest down.
     gaps = (
-        ranked.join(broadcast_if_small(reach, BROADCAST_SOURCES), "source_id")
-        .groupBy("source_id")
+        following.groupBy("source_id")
         .agg(
-            (F.max("rest") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("gap"),
-            F.collect_list(F.when(~fits & next_up & (F.col("size") > 0), F.struct("size", "doc_id"))).alias("next"),
+            F.max("gap").alias("gap"),
+            F.collect_list(F.when(F.col("end") <= F.col("gap") + F.col("reach"), F.struct("size", "doc_id"))).alias("next"),
         )
         .selectExpr(
             "source_id",
@@ -105,7 +114,7 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
                  if(d.size <= s.gap, struct(s.gap - d.size AS gap, array_append(s.ids, d.doc_id) AS ids), s)).ids AS closing""",
         )
     )
-    copies = F.col("whole") + (fits | F.array_contains("closing", F.col("doc_id"))).cast("long")
+    copies = F.col("whole") + (F.col("more") | F.array_contains("closing", F.col("doc_id"))).cast("long")
     return (
         ranked.join(broadcast_if_small(written(gaps, "gaps"), BROADCAST_SOURCES), "source_id")
         .withColumn("copies", copies)
@@ -113,6 +122,27 @@ def mix(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: i
     )
 
 
+def next_in_order(ranked: DataFrame) -> DataFrame:
+    """``ranked`` with the ``gap`` and ``reach`` of each source and the ``end`` of each document that may fill the gap.
+
+    ``end`` adds up the documents not yet taken that fit into the gap, in their
+    seeded order; it is null for all others.
+    """
+    taken = F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))
+    gaps = ranked.groupBy("source_id").agg(
+        (F.max("rest") - taken).alias("gap"), (F.avg("size") * GAP_DOCUMENTS).alias("reach")
+    )
+    fits = ~F.col("more") & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    ranked = ranked.join(broadcast_if_small(written(gaps, "gaps"), BROADCAST_SOURCES), "source_id")
+    ranked = ranked.withColumn("fitting", F.when(fits, F.col("size")))
+    before = Window.partitionBy("source_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranked.groupBy("source_id", "part").agg(F.sum("fitting").alias("part_size"))
+    parts = parts.select("source_id", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("before"))
+    up_to = Window.partitionBy("source_id", "part").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.when(F.col("fitting").isNotNull(), F.col("before") + F.sum("fitting").over(up_to))
+    return written(ranked.join(parts, ["source_id", "part"]).withColumn("end", end).drop("before", "fitting"), "following")
+
+
 def mixed_documents(docs: DataFrame, weight: Column, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; doc_id must be unique."""
     copies = mix(docs, weight, max_epochs, seed).where("copies > 0").select("doc_id", "copies")
