@@ -26,8 +26,8 @@ from tidemark.settings import broadcast_if_small
 
 ORDER = 4
 START, END = "\x02", "\x03"
-# N-grams with at least one in this many of all characters are broadcast, which bounds the arrays; others are joined.
-FREQUENT_SHARE = 1 << 20
+# N-grams that are broadcast at most, the frequent ones if there are more; others are joined.
+BROADCAST_GRAMS = 1 << 21
 MIN_WORDS = 50
 # Limits around a language's medians, in median absolute deviations: of the log perplexity per word below
 # and above, and per character above.  Half of the labelled documents set them, the other half tests them.
@@ -144,6 +144,7 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     The longest grams, and those at a word's start, weigh by occurrences;
     others by how many different characters precede them.
     """
+    grams = written(grams, "counts")
     preceded = grams.where("length > 1").groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("kinds"))
     by_use = F.when(F.col("is_whole") | (F.col("length") == ORDER), F.col("n")).otherwise(F.coalesce("kinds", F.lit(1)))
     weighed = written(grams.join(preceded, "gram", "left").withColumn("weight", by_use).drop("suffix", "kinds"), "grams")
@@ -211,13 +212,14 @@ class LanguageModel:
         return logs, word[lacking[0]], hashes[lacking]
 
 
-def fit(docs: DataFrame, frequent_share: int = FREQUENT_SHARE) -> LanguageModel:
+def fit(docs: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> LanguageModel:
     """The model of all texts of ``docs`` (doc_id, text, lang)."""
     words = written(count_words(without_mass_copies(docs)), "words")
     grams = written(kneser_ney(count_grams(words)), "model")
-    # Each character ends one gram of each length.
+    # Each character ends one gram of each length, the empty one included; so no more than the bound are frequent.
     total = words.agg(F.sum(F.col("n") * (F.char_length("word") + 1))).first()[0] or 0
-    frequent = F.col("n") * frequent_share >= total
+    least = 0 if grams.count() <= broadcast_grams else total * (ORDER + 1) / broadcast_grams
+    frequent = F.col("n") >= least
     table = grams.where(frequent).toArrow()
     hashes, own, backoff = (table.column(c).to_numpy() for c in ("gram", "own", "backoff"))
     rare = grams.where(~frequent).drop("n")
