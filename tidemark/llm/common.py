@@ -45,7 +45,7 @@ def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
 
 
-def join_spread(rows: DataFrame, keys: DataFrame, key: str, frequent_share: int = FREQUENT_SHARE) -> DataFrame:
+def join_spread(rows: DataFrame, keys: DataFrame, key: str | list[str], frequent_share: int = FREQUENT_SHARE) -> DataFrame:
     """Inner join of ``rows`` with ``keys``, which has each value of ``key`` once and its number of rows as ``n``.
 
     Frequent keys, at most ``frequent_share``, are broadcast, so their rows stay

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, embedding_dedup, mixing, perplexity, pii, sentence_pieces, sharding, simhash
+from tidemark.llm import chat, embedding_dedup, filter_audit, hard_negatives, line_dedup, mixing, perplexity, pii
+from tidemark.llm import sentence_pieces, sharding, simhash
 from tidemark.llm import substring_dedup, token_counts
 from tidemark.llm.common import read_table
 
@@ -120,3 +121,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     mixed = mixing.mix(read_table(spark, folder, "documents"), mixing.repeating_weights(*SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 100th embedding.
+
+    Vectors are cut to whole numbers, so that scores are exact.  Every seventh
+    vector takes the next label first: neighbours with another label are what
+    makes negatives hard.
+    """
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    return hard_negatives.mine(rows.select("vec_id", moved.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, for each source."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that many documents share, and a digest of what remains of every document."""
+    found = line_dedup.drop_frequent_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
