@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_day
+from tidemark.operators.joins import join_spread
+from tidemark.sources.files import stored
 
 MENTION = r"\$([A-Za-z0-9]+)"
 # Values that lie closer together than this count as constant.
@@ -22,10 +24,14 @@ def latest_texts(raw: DataFrame) -> DataFrame:
     return newest.select("comment_id", "w.body", "w.created_utc").where(F.col("body").rlike(MENTION))
 
 
+def mentioned_symbols(body: Column) -> Column:
+    """The symbols that a comment mentions, each once, in upper case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(MENTION), 1), F.upper))
+
+
 def mentions_by_day(scored: DataFrame) -> DataFrame:
     """(symbol, day, mentions, mean_compound); a comment counts once per symbol."""
-    symbols = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(MENTION), 1), F.upper))
-    found = scored.select(F.explode(symbols).alias("symbol"), utc_day(F.col("created_utc")).alias("day"), "compound")
+    found = scored.select(F.explode(mentioned_symbols(F.col("body"))).alias("symbol"), utc_day(F.col("created_utc")).alias("day"), "compound")
     return found.groupBy("symbol", "day").agg(F.count("*").alias("mentions"), F.avg("compound").alias("mean_compound"))
 
 
@@ -45,6 +51,57 @@ def sentiment_and_price(mentions: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
+def closes_around(mentions: DataFrame, closes: DataFrame) -> DataFrame:
+    """``mentions`` with the last close of their symbol at or before them and the first one after.
+
+    ``mentions`` has symbol and created_utc, ``closes`` symbol, at and price, each
+    time of a symbol once.  Adds price_at, price, next_at and next_price, null
+    where there is no such close.
+
+    A symbol's closes are cut up by day, and each day also gets the last close
+    before it and the first one after it.  So a mention finds both in a single
+    short list, and neither the mentions nor the closes of a symbol need to be sorted
+    in one task, however many people talk about it.
+    """
+    key = ["symbol", "day"]
+    mentions = stored(mentions.withColumn("day", utc_day(F.col("created_utc"))), "mentions")
+    close = F.struct("at", "price")
+    traded = closes.groupBy("symbol", utc_day(F.col("at")).alias("day")).agg(F.array_sort(F.collect_list(close)).alias("closes"))
+    days = mentions.groupBy(*key).agg(F.count("*").alias("n")).join(traded, key, "full")
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    before = F.last(F.element_at("closes", -1), ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(F.element_at("closes", 1), ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    near = F.concat(F.array(before), F.coalesce("closes", F.array()), F.array(after))
+    lists = stored(days.select(*key, "n", F.array_compact(near).alias("near")).where("n IS NOT NULL"), "closes-by-day")
+    found = join_spread(mentions, lists, key)
+    last = F.array_max(F.filter("near", lambda x: x["at"] <= F.col("created_utc")))
+    following = F.array_min(F.filter("near", lambda x: x["at"] > F.col("created_utc")))
+    found = found.withColumns({"last": last, "following": following})
+    return found.select(
+        *[c for c in mentions.columns if c != "day"],
+        F.col("last.at").alias("price_at"),
+        F.col("last.price").alias("price"),
+        F.col("following.at").alias("next_at"),
+        F.col("following.price").alias("next_price"),
+    )
+
+
+def price_around_mention(scored: DataFrame, history: DataFrame) -> DataFrame:
+    """Each mention of a stock in ``history`` with the hourly closes around it and the change between them.
+
+    ``scored`` has comment_id, body, created_utc and compound.  A bar's close
+    stands from the end of its hour.
+    """
+    mentions = scored.select("comment_id", F.explode(mentioned_symbols(F.col("body"))).alias("symbol"), "created_utc", "compound")
+    mentions = mentions.join(history.select("symbol").distinct(), "symbol", "left_semi")
+    hourly = history.where((F.col("interval") == "60m") & F.col("close").isNotNull())
+    closes = hourly.select("symbol", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("at"), F.col("close").alias("price"))
+    found = closes_around(mentions, closes).select(
+        "comment_id", "symbol", "created_utc", "compound", "price_at", "price", "next_at", "next_price"
+    )
+    return found.withColumn("change_pct", (F.try_divide("next_price", "price") - 1) * 100)
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson correlation; null below two pairs or if a side is constant."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)

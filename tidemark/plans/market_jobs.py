@@ -8,6 +8,7 @@ from tidemark.operators import prices, tickers
 from tidemark.operators.scoring import score_comments
 from tidemark.settings import materialize
 from tidemark.sources import tables
+from tidemark.sources.files import stored
 
 
 def _mentions_and_closes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -26,3 +27,11 @@ def ticker_sentiment_and_price(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_price_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol: the correlation of daily sentiment with price changes of the same and the next trading day."""
     return tickers.sentiment_price_correlation(*_mentions_and_closes(spark, base))
+
+
+def price_around_mention(spark: SparkSession, base: str) -> DataFrame:
+    """Each mention of a stock with the last hourly close before it and the first one after."""
+    texts = materialize(tickers.latest_texts(tables.forum_comments(spark, base)))
+    scored = score_comments(texts, tables.sentiment_lexicon(spark, base), tables.lexicon_modifiers(spark, base))
+    points = prices.price_points_of_fetches(tables.chart_payloads(spark, base))
+    return tickers.price_around_mention(scored, stored(prices.upsert_price_history(points), "price-history"))

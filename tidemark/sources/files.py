@@ -1,10 +1,9 @@
 """File sinks and sources of the jobs: headed CSV that round-trips any text,
-idempotent batch folders, and versioned tables for merges.
+and idempotent batch folders.
 
 Every writer is safe to rerun: a batch is written to a folder named after its
-batch id with overwrite, and a merged table is written as a new version whose
-commit marker is created last, so a reader never sees a half-written version
-and a job restarted after a stop rewrites the same folders.
+batch id with overwrite, so a job restarted after a stop rewrites the same
+folders.
 """
 
 from __future__ import annotations
@@ -48,14 +47,23 @@ CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-COMMIT_MARKER = "_COMMITTED"
-
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path for one run's outputs, under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in a new folder of this run.
+
+    The rows are computed once, later steps read only the columns they use,
+    and nothing is lost with an executor.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple = ()) -> None:
     """Headed CSV; ``mode`` 'overwrite' for a first write, 'append' after."""
     texts = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
@@ -90,7 +98,8 @@ COMMENT_CSV = T.StructType(
 def csv_header(spark: SparkSession, path: str) -> tuple:
     """Column names in the first line of the CSV file at ``path``."""
     jvm = spark.sparkContext._jvm
-    fs, jpath = _hadoop_fs(spark, path)
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
     stream = fs.open(jpath)
     try:
@@ -144,50 +153,3 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     each input row lands in the table exactly once.
     """
     df.write.mode("overwrite").parquet(batch_path(base, batch_id))
-
-
-# ---------------------------------------------------------------- versions
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def version_path(base: str, version: int) -> str:
-    return os.path.join(base, f"v={int(version):010d}")
-
-
-def committed_versions(spark: SparkSession, base: str) -> list:
-    """Committed version numbers under ``base``, ascending."""
-    fs, root = _hadoop_fs(spark, base)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-        if fs.exists(marker):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def commit_version(df: DataFrame, base: str, version: int, name: str = "data") -> str:
-    """Write ``df`` as part ``name`` of ``version`` (overwriting a failed try)."""
-    path = os.path.join(version_path(base, version), name)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def mark_committed(spark: SparkSession, base: str, version: int) -> None:
-    """Create the commit marker; a version counts only once this exists."""
-    fs, path = _hadoop_fs(spark, os.path.join(version_path(base, version), COMMIT_MARKER))
-    fs.create(path, True).close()
-
-
-def read_version(spark: SparkSession, base: str, version: int, name: str = "data") -> DataFrame:
-    return spark.read.parquet(os.path.join(version_path(base, version), name))
