@@ -59,8 +59,10 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     every comment would use one core.  Inputs with fewer partitions than the
     default parallelism are repartitioned round-robin; a large table already
     has many more splits than cores and is left as it is, with no extra
-    shuffle.
+    shuffle.  So is a stream, whose files are dealt out batch by batch.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
