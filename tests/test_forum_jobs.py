@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
-from tidemark.operators import language, reports, threads, tickers
+from tidemark.operators import language, reports, slang, threads, tickers
 from tidemark.operators.joins import join_spread
 from tidemark.operators.prepare import score_and_bin
 from tidemark.plans import forum_jobs, market_jobs, prepare_jobs, price_jobs
-from tidemark.sources import tables
+from tidemark.sources import files, tables
 
 
 def at(minutes, micros=0):
@@ -179,3 +179,45 @@ def test_frequent_and_rare_keys_join_alike(spark):
     keys = rows.groupBy("k").agg(F.max("v").alias("top"), F.count("*").alias("n"))
     found = join_spread(rows, keys.where("k <> 5"), "k", frequent_share=2)
     assert sorted(found.collect()) == sorted(rows.where("k <> 5").join(keys.drop("n"), "k").collect())
+
+
+def test_slang_takes_the_valence_of_its_company(spark):
+    rng = random.Random(8)
+    company = {"good": [f"g{n}" for n in range(12)], "awful": [f"b{n}" for n in range(12)]}
+    bodies = []
+    for known, new in (("good", "stonks"), ("awful", "rekt")):
+        for word in [known] * 60 + [new] * 30:
+            bodies.append(" ".join([*rng.choices(company[known], k=3), word.upper() + "!", *rng.choices(company[known], k=3)]))
+    raw = spark.createDataFrame([(b,) for b in [*bodies, "alone", None, ""]], "body string")
+    vectors = slang.token_vectors(raw).cache()
+    lexicon = spark.createDataFrame([("good", 1.9), ("awful", -2.0)], "token string, valence double")
+    new = spark.createDataFrame([("stonks",), ("rekt",), ("alone",)], "token string")
+    for words_at_once in (10, 1):
+        found = {r.token: r for r in slang.slang_valences(new, vectors, lexicon, words_at_once=words_at_once).collect()}
+        assert (found["stonks"].valence, found["rekt"].valence, found["alone"].similarity) == (1.9, -2.0, 0)
+        assert all(-1 <= r.similarity <= 1 for r in found.values())
+    assert {tuple(r)[1:] for r in slang.slang_valences(new, vectors, lexicon.limit(0)).collect()} == {(None, None, None)}
+
+
+def test_the_given_neighbour_is_the_nearest_of_all(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    path = files.run_folder(spark, "vectors")
+    found = forum_jobs.slang_valences(spark, folder, path).collect()
+    vectors = {r.token: dict(zip(r.places, r.weights)) for r in spark.read.parquet(path).collect()}
+    lexicon = [r.token for r in tables.sentiment_lexicon(spark, folder).collect() if r.token in vectors]
+    for r in random.Random(1).sample(found, 40):
+        own = vectors.get(r.token, {})
+        cosines = [sum(w * vectors[word].get(p, 0) for p, w in own.items()) for word in lexicon]
+        assert r.similarity == pytest.approx(max(cosines), abs=1e-5)
+
+
+def test_a_forecast_sees_nothing_of_the_test_days(spark):
+    days = [date(2021, 1, 4) + timedelta(days=n) for n in range(10)]
+    closes = spark.createDataFrame([("A", d, 10.0 + n % 2, 1.0 if n % 2 else -1.0) for n, d in enumerate(days)], "symbol string, day date, close double, change_pct double")
+    daily = spark.createDataFrame([("A", d, 3, 0.1) for d in days if d != days[4]], "symbol string, day date, mentions long, mean_compound double")
+    examples = tickers.direction_examples(tickers.sentiment_and_price(daily, closes), closes)
+    got = {r.day: (r.target_day, r.label) for r in examples.collect()}
+    assert got == {d: (days[n + 1], (n + 1) % 2) for n, d in enumerate(days[:-1]) if n != 4}
+    train, test = tickers.split_by_day(examples)
+    # Eight days are left; the first six are for training, but the sixth foretells the first test day.
+    assert [sorted(r.day for r in part.collect()) for part in (train, test)] == [[days[n] for n in (0, 1, 2, 3, 5)], [days[7], days[8]]]

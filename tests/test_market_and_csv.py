@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from tidemark.operators import classify, comments, tickers
-from tidemark.sources import files
+from tidemark.sources import files, records
 
 
 def write(folder, name, text):
@@ -82,3 +82,32 @@ def test_prepared_comments_are_labelled_for_training(spark):
     prepared = spark.createDataFrame(rows, "comment_id long, body string, gildings string, compound double")
     found = classify.label_prepared_comments(prepared).orderBy("record_id").collect()
     assert [(r["record_id"], r["label"]) for r in found] == [(1, 1), (2, 0)]
+
+
+def test_scored_records_of_seven_to_nine_fields(spark, scratch_dir):
+    head = "body,gildings,subreddit,neg,neu,pos,compound,bin\n"
+    write(scratch_dir, "1.csv", head + '"a, ""b""\nc",{},x,0,1,0,0.1,1\n,,,,,,\n' + head + "a,,,,,,,\n")
+    write(scratch_dir, "2.csv", head + 'd\\,NaN, x ,0,1,0,n/a,,extra\n"e","","",,,,,,"x,"\n')
+    write(scratch_dir, "0.csv", head)
+    rows = [tuple(r)[1:] for r in records.read_scored_csv(spark, scratch_dir).orderBy("record_id").collect()]
+    assert rows == [
+        ('a, "b"\nc', "{}", "x", "0", "1", "0", "0.1", "1", None),
+        (None, *[""] * 6, None, None),
+        (*head.strip().split(","), None),
+        ("a", *[""] * 7, None),
+        ("d\\", "NaN", " x ", "0", "1", "0", "n/a", "", "extra"),
+        ("e", *[""] * 7, "x,"),
+    ]
+
+
+def test_price_series_meet_their_descriptors(spark, scratch_dir):
+    for name, text in {"prices-1": ",TimeStamp,Values,Events\n0,01/04/2021,1.5,open\n,TimeStamp,Values,Events\n", "prices-2": "h\n", "prices-30": "h\n1,,,x\n"}.items():
+        write(scratch_dir, f"{name}.csv", text)
+    for name, text in {"descriptor-1": "GME,5d\n", "descriptor-4": "AMC,1mo\n"}.items():
+        write(scratch_dir, f"{name}.txt", text)
+    found = records.read_price_csv(spark, f"{scratch_dir}/*.csv", f"{scratch_dir}/*.txt").orderBy("file_id", "line_no").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 1, 0, "01/04/2021", "1.5", "open", "GME", "5d"),
+        (1, 2, None, "TimeStamp", "Values", "Events", "GME", "5d"),
+        (30, 1, 1, "", "", "x", None, None),
+    ]

@@ -16,7 +16,7 @@ from tidemark.operators import classify as K
 from tidemark.operators import comments as C
 from tidemark.operators import prepare as P
 from tidemark.operators import prices as R
-from tidemark.operators.selection import keep_first_rows
+from tidemark.operators.selection import keep_first_rows, sorted_ranges
 from tidemark.plans import classify_jobs, prepare_jobs, price_jobs, stream_jobs
 from tidemark.sources import files, tables
 from tidemark.streaming import jobs as S
@@ -35,6 +35,47 @@ def test_bucketed_first_rows_equal_plain_window(spark):
     assert counts == {0: 700, 1: 700, 2: 700}
 
 
+def test_one_ingestion_time_is_ranked_by_many_tasks(spark):
+    """A load whose rows all share the order key gives the rows of a plain window, without one large task."""
+    df = spark.range(0, 4000, numPartitions=5).select("id", (F.col("id") % 2).alias("g"), F.lit(7).alias("k"), F.md5(F.col("id").cast("string")).alias("t"))
+    order = [F.col("k"), F.col("t").asc_nulls_first()]
+    got = keep_first_rows(df, 1500, ["g"], order, F.col("k"), target_bucket_rows=50)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("r <= 1500").drop("r")
+    assert sorted(got.collect()) == sorted(want.collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in sorted_ranges(df, order).groupBy(F.shiftright("_place", 33)).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 4 and max(sizes) < 1500
+
+
+def test_document_frequencies_cover_rows_that_no_model_sees(spark):
+    """The forest may learn from a sample; how common a word is comes from all rows."""
+    rows = [(n, "good word here" if n % 2 else "bad word there", n % 2) for n in range(60)]
+    train = spark.createDataFrame(rows, "record_id long, comment string, label int")
+    model = K.fit_stages(K.tfidf_forest_pipeline(16), train, max_rows=10)
+    assert model.stages[3].numDocs == 60 and K.training_rows(train, 10).count() < 30
+
+
+def test_too_many_words_stop_the_job(spark):
+    tokens = spark.createDataFrame([(["a", "b"],), (["b", "c"],)], "tokens array<string>")
+    K.check_vocabulary(tokens, max_words=3)
+    with pytest.raises(ValueError, match="3 distinct words"):
+        K.check_vocabulary(tokens, max_words=2)
+
+
+def test_files_follow_the_size_of_a_key(spark, scratch_dir):
+    rows = spark.range(0, 1000, numPartitions=7).select("id", F.when(F.col("id") < 700, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 3)).alias("k"))
+    path = os.path.join(scratch_dir, "by-key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files.gathered_by(rows, "k", "id", rows_per_file=100).write.partitionBy("k").parquet(path)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = {k: [f for f in os.listdir(os.path.join(path, k)) if f.endswith(".parquet")] for k in os.listdir(path) if k.startswith("k=")}
+    assert spark.read.parquet(path).count() == 1000
+    assert len(found) == 4 and 1 < len(found.pop("k=hot")) <= 7 and all(len(names) == 1 for names in found.values())
+
+
 def test_balanced_bins_are_equal(spark, sf01):
     out = prepare_jobs.prepare_balanced_dataset(spark, sf01)
     counts = [r.n for r in out.groupBy("bin").agg(F.count("*").alias("n")).collect()]

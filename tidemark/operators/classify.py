@@ -9,7 +9,7 @@ partitioned and whichever executor recomputes a lost task.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
@@ -43,6 +43,8 @@ MAX_TOKEN_LEN = 15
 # Word2Vec tasks, and the labelled rows that models are fitted on at most.
 TRAINING_PARTITIONS = 8
 MAX_TRAINING_ROWS = 2_000_000
+# Spark ML holds the vectors of all words in one array of at most 2**31 numbers.
+MAX_WORDS = 8_000_000
 VECTOR_SIZE = 256
 WINDOW_SIZE = 5
 MIN_COUNT = 0
@@ -340,17 +342,20 @@ def tfidf_weights(no_stop_train: DataFrame, max_broadcast_rows: int = 2_000_000)
 
 
 def training_rows(train: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """About ``max_rows`` of the train rows at most, chosen by a hash of record_id.
-
-    Spark ML holds the vectors of all words in one array, which limits the
-    vocabulary to some eight million words at the full vector size.
-    """
+    """About ``max_rows`` of the train rows at most, chosen by a hash of record_id."""
     rows = train.count()
     if rows <= max_rows:
         return train
     return train.where(F.pmod(F.xxhash64("record_id"), F.lit(rows)) < max_rows)
 
 
+def check_vocabulary(tokens: DataFrame, max_words: int = MAX_WORDS) -> None:
+    """Refuse to learn vectors for more words than Spark ML can hold."""
+    words = vocabulary_size_tokens(tokens).first()["n"]
+    if words > max_words:
+        raise ValueError(f"{words} distinct words, but word vectors can be learnt for {max_words} at most; drop rare words first")
+
+
 def word2vec(
     input_col: str = "tokens",
     output_col: str = "features",
@@ -442,6 +447,17 @@ def token_vocabulary_count(labelled: DataFrame) -> int:
     return int(n or 1)
 
 
+def fit_stages(pipeline: Pipeline, train: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+    """``pipeline`` fitted on ``train``: document frequencies on all rows, models on ``training_rows``."""
+    sample, fitted = training_rows(train, max_rows), []
+    for stage in pipeline.getStages():
+        if isinstance(stage, Estimator):
+            stage = stage.fit(train if isinstance(stage, IDF) else sample)
+        fitted.append(stage)
+        train, sample = stage.transform(train), stage.transform(sample)
+    return PipelineModel(fitted)
+
+
 def fit_and_predict(pipeline: Pipeline, labelled: DataFrame):
     """Fit on the train split, predict the test split.
 
@@ -451,7 +467,7 @@ def fit_and_predict(pipeline: Pipeline, labelled: DataFrame):
     tagged = with_split(labelled).persist()
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
-    model = pipeline.fit(training_rows(train))
+    model = fit_stages(pipeline, train)
     predictions = model.transform(test)
     return model, predictions
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.files import batch_path, write_batch
+from tidemark.sources.files import batch_path, gathered_by, write_batch
 from tidemark.functions.dates import utc_day
 from tidemark.functions.text import ascii_lower, trim_ascii_punct, whitespace_tokens
 from tidemark.settings import broadcast_if_small, spread_input
@@ -74,17 +74,9 @@ def write_ingested(validated: DataFrame, accepted_path: str, quarantine_path: st
 
     Each batch has a folder of its own in both tables and overwrites only
     that, so a rerun leaves the same tables and batches may share days.
-    Rows are not shuffled by day (that
-    would put a whole day in one task); each task sorts its rows by day and
-    writes one file per day it holds.
     """
-    accepted = accepted_comments(validated)
-    (
-        accepted.sortWithinPartitions("day")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(batch_path(accepted_path, batch_id))
-    )
+    by_day = gathered_by(accepted_comments(validated), "day", "comment_id")
+    by_day.write.mode("overwrite").partitionBy("day").parquet(batch_path(accepted_path, batch_id))
     write_batch(quarantined_comments(validated), quarantine_path, batch_id)
 
 

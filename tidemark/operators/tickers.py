@@ -6,6 +6,9 @@ so a symbol that everyone talks about costs no more than the others.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +129,44 @@ def sentiment_price_correlation(mentions: DataFrame, closes: DataFrame) -> DataF
         (F.bool_or("has_close") & (F.count("mentions") > 0)).alias("in_both"),
     )
     return of_symbol.where("in_both").drop("in_both")
+
+
+# ---------------------------------------------------------------- forecast
+
+FEATURES = ["mentions", "mean_compound", "change"]
+TRAIN_SHARE = 0.8
+
+
+def direction_examples(daily: DataFrame, closes: DataFrame) -> DataFrame:
+    """The rows of ``sentiment_and_price`` with the symbol's next trading day as ``target_day``, and whether it closed higher.
+
+    ``label`` is 1 if it did, else 0.  Rows without a later close or without its change drop out.
+    """
+    days = daily.select("symbol", "day", "mentions", "mean_compound").join(closes, ["symbol", "day"], "full")
+    later = Window.partitionBy("symbol").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    close = F.when(F.col("close").isNotNull(), F.struct("day", "change_pct"))
+    days = days.withColumn("next", F.first(close, ignorenulls=True).over(later)).where("mentions IS NOT NULL AND next.change_pct IS NOT NULL")
+    return days.select(
+        "symbol", "day", F.col("next.day").alias("target_day"),
+        F.log1p("mentions").alias("mentions"), F.coalesce("mean_compound", F.lit(0.0)).alias("mean_compound"),
+        F.coalesce("change_pct", F.lit(0.0)).alias("change"),
+        (F.col("next.change_pct") > 0).cast("int").alias("label"),
+    )
+
+
+def split_by_day(examples: DataFrame, train_share: float = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
+    """(train, test): the first ``train_share`` of the days and the others.
+
+    A train row's target day also lies before the first test day, so nothing that
+    a model learns was unknown then.
+    """
+    days = [r.day for r in examples.select("day").distinct().orderBy("day").collect()]
+    if not days:
+        return examples, examples
+    first_test = F.lit(days[int(len(days) * train_share)])
+    return examples.where(F.col("target_day") < first_test), examples.where(F.col("day") >= first_test)
+
+
+def direction_model() -> Pipeline:
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"), scaled, LogisticRegression(regParam=0.01)])

@@ -138,9 +138,11 @@ def tfidf_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word2vec_features(spark: SparkSession, base: str) -> DataFrame:
-    """Word vectors learnt on the train split; a vector per labelled comment."""
+    """Word vectors learnt on the whole train split, for every word in it; a vector per labelled comment."""
     lab = K.with_split(K.tokenize_comments(labelled(spark, base))).persist()
-    model = K.word2vec().fit(K.training_rows(lab.where(F.col("split") == "train")))
+    train = lab.where(F.col("split") == "train")
+    K.check_vocabulary(train)
+    model = K.word2vec().fit(train)
     return model.transform(lab).select(
         "record_id", "split", vector_to_array("features").alias("features")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import language, reports, threads
+from tidemark.operators import language, reports, slang, threads
+from tidemark.operators.comments import body_tokens
 from tidemark.operators.prepare import score_and_bin
 from tidemark.plans.prepare_jobs import scored_dataset
 from tidemark.sources import files, tables
@@ -60,3 +61,19 @@ def compare_comment_loads(
 
     old = rows.where((scraped < start(old_until)) & ~F.col("edited")).drop("edited")
     return reports.compare_comment_loads(old, rows.where(scraped >= start(new_from)).drop("edited"))
+
+
+def slang_valences(spark: SparkSession, base: str, vectors_path: str | None = None) -> DataFrame:
+    """A valence for each token that the lexicon lacks, from the lexicon word used most alike.
+
+    The vector of every token is saved at ``vectors_path``, by default a new folder.
+    """
+    comments = tables.forum_comments(spark, base).select("body")
+    path = vectors_path or files.run_folder(spark, "token-vectors")
+    slang.token_vectors(comments).write.mode("overwrite").parquet(path)
+    vectors = spark.read.parquet(path)
+    used = comments.where(F.col("body").isNotNull()).select(F.explode(body_tokens(F.col("body"))).alias("token")).distinct()
+    used = files.stored(used, "used-tokens")
+    lexicon, modifiers = tables.sentiment_lexicon(spark, base), tables.lexicon_modifiers(spark, base)
+    known = lexicon.select("token").unionByName(modifiers.select("token"))
+    return slang.slang_valences(used.join(known, "token", "left_anti"), vectors, lexicon.select("token", "valence").join(used, "token", "left_semi"))

@@ -12,6 +12,7 @@ import csv
 import os
 import uuid
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+ROWS_PER_FILE = 1_000_000
+
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path for one run's outputs, under the shared checkpoint folder."""
@@ -64,6 +67,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered_by(rows: DataFrame, key: str, row_id: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``rows`` dealt out for a table partitioned by ``key``, so that its number of files follows the data.
+
+    All rows of a key go to one task, unless there are over ``rows_per_file``; then
+    they are split over as many tasks as needed, by ``row_id``.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_file).cast("int").alias("_parts"))
+    # There are fewer of these keys than files.
+    large = F.broadcast(counts.where("_parts > 1").withColumnRenamed(key, "_key"))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(large, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("_part", F.pmod(F.xxhash64(row_id), parts))
+    return dealt.repartition(key, "_part").drop("_key", "_parts", "_part")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple = ()) -> None:
     """Headed CSV; ``mode`` 'overwrite' for a first write, 'append' after."""
     texts = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
@@ -95,19 +112,20 @@ COMMENT_CSV = T.StructType(
 )
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple:
-    """Column names in the first line of the CSV file at ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
-    stream = fs.open(jpath)
-    try:
-        text = codec.createInputStream(stream) if codec else stream
-        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple, list[str]]:
+    """Files under ``path`` by the column names in their first line; files without any line are left out.
+
+    Tasks look up the first lines, so a million files take no longer than their share of the cluster.
+    """
+    start = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), start.alias("start"), "value")
+    # A file's first block is read by one task from the top, so the first line stays the first.
+    first = lines.where("start").groupBy("file").agg(F.first("value").alias("line"))
+    layouts = defaultdict(list)
+    for line, names in first.groupBy("line").agg(F.sort_array(F.collect_list("file"))).collect():
+        header = tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+        layouts[header] += [unquote(name) for name in names]
+    return layouts
 
 
 def read_comment_csv(spark: SparkSession, path: str, schema: T.StructType = COMMENT_CSV) -> DataFrame:
@@ -118,17 +136,13 @@ def read_comment_csv(spark: SparkSession, path: str, schema: T.StructType = COMM
     error.  Empty fields are null, and any other text stays as it is.  Files
     without any line are left out.
     """
-    layouts = defaultdict(list)
-    for name in spark.read.text(path).inputFiles():
-        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name)).toString()
-        header = csv_header(spark, file)
-        missing = [c for c in schema.names if c not in header]
-        if header and missing:
-            raise ValueError(f"{file} has no column {', '.join(missing)}")
-        if header:
-            layouts[header].append(file)
     found = spark.createDataFrame([], schema)
-    for header, names in layouts.items():
+    for header, names in csv_headers(spark, path).items():
+        missing = [c for c in schema.names if c not in header]
+        if missing and header:
+            raise ValueError(f"{names[0]} has no column {', '.join(missing)}")
+        if missing:
+            continue
         # The first column of each name counts; others get a name of their own.
         columns = [c if c in schema.names and header.index(c) == n else f"_other{n}" for n, c in enumerate(header)]
         texts = T.StructType([T.StructField(c, T.StringType()) for c in columns])
