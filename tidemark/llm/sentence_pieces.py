@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -27,21 +28,45 @@ from tidemark.llm.pieces import SPACE, load, pre_tokens
 # Characters of distinct pre-tokens indexed at once, and pre-tokens a task remembers.
 INDEXED_CHARS = 200_000
 REMEMBERED = 400_000
+# Longer words are encoded one by one, and so many words are at least worked on together.
+LONG_WORD = 2_000
+LEAST_TOGETHER = 16
 
 
-def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``codes`` sorted by the ``depth`` codes that start there, by doubling."""
-    rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1, 1
-    while True:
-        behind = np.zeros_like(rank)
-        behind[:-width] = rank[width:]
-        key = rank * (len(codes) + 1) + behind
-        order = np.argsort(key, kind="stable")
-        width *= 2
-        if width >= depth:
-            return order
-        steps = np.diff(key[order], prepend=key[order[:1]]) != 0
-        rank[order] = np.cumsum(steps) + 1
+@dataclass
+class SuffixArray:
+    """Positions of a text in the order of the letters from there on, as far as ``depth``.
+
+    Letters are numbered in order, and each suffix's first ``width`` letters are
+    packed into one integer, so that most pieces are found by a single search.
+    """
+
+    letters: np.ndarray
+    bits: int
+    width: int
+    order: np.ndarray
+    heads: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, depth: int) -> SuffixArray:
+        letters, number = np.unique(codes, return_inverse=True)
+        bits = len(letters).bit_length()
+        width = 63 // bits
+        number = np.append(number + 1, np.zeros(width, np.int64))
+        head = np.zeros(len(codes), np.int64)
+        for n in range(width):
+            head = (head << bits) | number[n : n + len(codes)]
+        key, known = head, width
+        order = np.argsort(key)
+        # Each round doubles the number of letters that suffixes are sorted by.
+        while known < depth:
+            rank = np.empty(len(codes), np.int64)
+            rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0) + 1
+            behind = np.zeros_like(rank)
+            behind[:-known] = rank[known:]
+            key, known = rank * (len(codes) + 1) + behind, known * 2
+            order = np.argsort(key)
+        return cls(letters, bits, width, order, head[order])
 
 
 class Encoder:
@@ -57,6 +82,8 @@ class Encoder:
         self.ranks = {text: -processor.get_score(i) for i, text in self.pieces.items()}
         self.piece_ids = np.array(list(self.pieces), np.int64)
         self.lengths = np.array([len(p) for p in self.pieces.values()])
+        self.sizes = np.zeros(self.size, np.int64)
+        self.sizes[self.piece_ids] = self.lengths
         self.depth = int(self.lengths.max())
         self.letters = np.zeros((len(self.pieces), self.depth), np.uint32)
         for row, piece in zip(self.letters, self.pieces.values()):
@@ -64,6 +91,7 @@ class Encoder:
         self.pairs, self.standing = np.array([-1]), np.array([False])
         # The ids of a pre-token as 32-bit integers.
         self.known: dict[str, bytes] = {}
+        self.long_pairs: dict[tuple[int, int], bool] = {}
 
     def stands(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives back the two; a ``left`` of -1 is no piece."""
@@ -94,10 +122,19 @@ class Encoder:
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """(start, place in the vocabulary) of every occurrence of a piece in ``text``."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        order = suffix_order(codes, self.depth)
+        suffixes = SuffixArray.of(codes, self.depth)
+        order, width = suffixes.order, min(suffixes.width, self.depth)
+        head = self.letters[:, :width]
+        number = np.searchsorted(suffixes.letters, head)
+        used = np.arange(width) < self.lengths[:, None]
+        found = (suffixes.letters[np.minimum(number, len(suffixes.letters) - 1)] == head) | ~used
+        shifts = suffixes.bits * np.arange(suffixes.width - 1, suffixes.width - 1 - width, -1)
+        first = (np.where(used, number + 1, 0) << shifts).sum(axis=1)
+        behind = first + (1 << (suffixes.bits * (suffixes.width - np.minimum(self.lengths, width))))
+        low, high = np.searchsorted(suffixes.heads, first), np.searchsorted(suffixes.heads, behind)
+        high = np.where(found.all(axis=1), high, low)
         padded = np.append(codes, np.zeros(self.depth, np.uint32))
-        low, high = np.zeros(len(self.lengths), np.int64), np.full(len(self.lengths), len(order))
-        for n in range(self.depth):
+        for n in range(width, self.depth):
             on = np.flatnonzero((self.lengths > n) & (low < high))
             letter, inside = self.letters[on, n], (low[on], high[on])
             low[on] = self.bound(padded, order, n, letter, *inside)
@@ -119,34 +156,70 @@ class Encoder:
             at = np.searchsorted(self.pairs, pairs)
         return self.standing[at]
 
+    def relax(self, start: np.ndarray, end: np.ndarray, ids: np.ndarray, depth: np.ndarray, size: int) -> np.ndarray:
+        """The piece that ends the encoding of each place's word up to there, or -1.
+
+        Words are relaxed side by side: first all edges that end behind a word's first character, then its second ...
+        """
+        order = np.argsort(depth, kind="stable")
+        start, end, ids = start[order], end[order], ids[order]
+        last = np.full(size, -1, np.int64)
+        for a, b in pairwise(np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))):
+            held = self.hold(last[start[a:b]], ids[a:b])
+            last[end[a:b][held]] = ids[a:b][held]
+        return last
+
+    def relax_long(self, start: np.ndarray, end: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+        """``relax`` for a single long word, whose edges come one after another anyway."""
+        last, known = [-1] * size, self.long_pairs
+        order = np.argsort(end, kind="stable")
+        for a, b, piece in zip(start[order].tolist(), end[order].tolist(), ids[order].tolist()):
+            pair = (last[a], piece)
+            if pair not in known:
+                known[pair] = self.stands(*pair)
+            if known[pair]:
+                last[b] = piece
+        return np.array(last, np.int64)
+
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` together and remember the results."""
         text = "\n".join(words) + "\n"
         start, piece = self.edges(text)
         end, ids = start + self.lengths[piece], self.piece_ids[piece]
-        # Words are relaxed side by side: first all edges that end behind a word's first character, then its second ...
         lengths = np.array([len(w) + 1 for w in words])
-        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        depth = end - first[start]
-        order = np.argsort(depth, kind="stable")
-        start, end, ids = start[order], end[order], ids[order]
-        last = np.full(len(text) + 1, -1, np.int64)
-        for a, b in pairwise(np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))):
-            held = self.hold(last[start[a:b]], ids[a:b])
-            last[end[a:b][held]] = ids[a:b][held]
-        last = last.tolist()
-        at = 0
-        for word in words:
-            out, to = [], at + len(word)
+        starts = np.cumsum(lengths) - lengths
+        if len(words) == 1:
+            last = self.relax_long(start, end, ids, len(text) + 1)
+        else:
+            last = self.relax(start, end, ids, end - np.repeat(starts, lengths)[start], len(text) + 1)
+
+        # Step back from the ends of all words at once, a piece at a time.
+        word, to, steps, odd = np.arange(len(words)), starts + lengths - 1, [], []
+        while len(word) > LEAST_TOGETHER:
+            ended = last[to]
+            odd.append(word[ended < 0])
+            word, to, ended = word[ended >= 0], to[ended >= 0], ended[ended >= 0]
+            steps.append((word, ended))
+            to = to - self.sizes[ended]
+            word, to = word[to > starts[word]], to[to > starts[word]]
+        odd = set(np.concatenate([word, *odd]).tolist())
+        if steps:
+            of, found = (np.concatenate(column[::-1]) for column in zip(*steps))
+            found = found[np.argsort(of, kind="stable")].astype(np.int32).tobytes()
+            ends = (np.cumsum(np.bincount(of, minlength=len(words))) * 4).tolist()
+            self.known.update(zip(words, (found[a:b] for a, b in pairwise([0, *ends]))))
+        # Few long words are left, and those with characters that no piece holds.
+        for n in odd:
+            out, at, to = [], int(starts[n]), int(starts[n]) + len(words[n])
             while to > at:
-                if last[to] >= 0:
-                    out.append(last[to])
-                    to -= len(self.pieces[last[to]])
+                ended = int(last[to])
+                if ended >= 0:
+                    out.append(ended)
+                    to -= len(self.pieces[ended])
                 else:
                     to -= 1
                     out += [self.bytes[b] for b in reversed(text[to].encode())]
-            self.known[word] = array("i", out[::-1]).tobytes()
-            at += len(word) + 1
+            self.known[words[n]] = array("i", out[::-1]).tobytes()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without begin and end tokens."""
@@ -156,6 +229,9 @@ class Encoder:
         self.known["\n"] = array("i", [self.bytes[10]]).tobytes()
         new, size = [], 0
         for word in set().union(*split) - self.known.keys():
+            if len(word) > LONG_WORD:
+                self.learn([word])
+                continue
             new.append(word)
             size += len(word) + 1
             if size > INDEXED_CHARS:
