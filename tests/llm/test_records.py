@@ -78,6 +78,19 @@ def test_any_text_reads_back(spark, texts):
     assert list(chat.masked_texts(row.formatted, [tuple(s) for s in row.loss_spans])) == texts[1::2]
 
 
+@settings(max_examples=15, deadline=None)
+@given(CONTROL_TEXT, st.lists(st.integers(0, 200), max_size=6), st.booleans())
+def test_no_control_string_comes_from_several_parts(spark, text, cuts, attached):
+    """Made-up text, cut into parts at any place, stays a single turn."""
+    edges = [0, *sorted(min(c, len(text)) for c in cuts), len(text)]
+    parts = [("text", text[a:b], *[None] * 5) for a, b in zip(edges, edges[1:])]
+    parts += [("image", None, "cat.png", 1, 1, None, None), ("text", "|>", *[None] * 5)] * attached
+    schema = f"conv_id long, turn long, role string, parts array<{chat.PART}>"
+    row = chat.format_conversations(spark.createDataFrame([(1, 0, "user", parts)], schema)).first()
+    assert chat.read_turns(row.formatted) == [("user", text + "<|image|>|>" * attached)]
+    assert len(row.attachments) == attached
+
+
 def test_attachments_become_placeholders_in_order(spark):
     parts = [
         ("text", "see <|image|> ", None, None, None, None, None),

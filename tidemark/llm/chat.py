@@ -53,7 +53,7 @@ class PartVisitor:
         return out
 
     def text(self, part: Column) -> Column:
-        return self.visited(escape(F.coalesce(part["text"], F.lit(""))), F.lit(None), F.lit(None), F.lit(0))
+        return self.visited(F.coalesce(part["text"], F.lit("")), F.lit(None), F.lit(None), F.lit(0))
 
     def image(self, part: Column) -> Column:
         patches = F.ceil(part["width"] / PATCH_PIXELS) * F.ceil(part["height"] / PATCH_PIXELS)
@@ -80,6 +80,22 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(*[values.get(n, F.lit(None)).cast(t).alias(n) for n, t in fields]))
 
 
+def turn_body(visited: Column) -> Column:
+    """The text of a turn's visited parts.
+
+    Texts that follow one another are escaped as one, so that no control string
+    can be put together from several parts.
+    """
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(body: Column, part: Column) -> Column:
+        more = F.struct(body["done"].alias("done"), F.concat(body["open"], part["text"]).alias("open"))
+        closed = F.struct(F.concat(body["done"], escape(body["open"]), part["text"]).alias("done"), F.lit("").alias("open"))
+        return F.when(part["type"].isNull(), more).otherwise(closed)
+
+    return F.aggregate(visited, nothing, add, lambda body: F.concat(body["done"], escape(body["open"])))
+
+
 def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """(conv_id, formatted, loss_spans, attachments) per conversation of ``turns`` (conv_id, turn, role, parts).
 
@@ -92,7 +108,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None) -
     visited = F.transform(F.coalesce("parts", F.array().cast(f"array<{PART}>")), (visitor or PartVisitor()).visit)
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(TEXT))
     rendered = turns.select("conv_id", "turn", "role", head.alias("head"), visited.alias("visited")).withColumn(
-        "body", F.array_join("visited.text", "")
+        "body", turn_body(F.col("visited"))
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
