@@ -154,6 +154,22 @@ def test_shards_are_even_and_gapless(docs, spark, scratch_dir):
     assert spark.read.parquet(path).drop("shard").exceptAll(docs).count() == 0
 
 
+def test_long_names_with_one_beginning_get_levels_of_their_own(spark):
+    rows = [(n, f"https://host-{n % 4}.example" if n % 5 else None) for n in range(400)]
+    placed = sharding.text_levels(spark.createDataFrame(rows, "doc_id long, source string"), "source", "level", bits=5)
+    levels = {r.source: r.level for r in placed.distinct().select("source", "level").distinct().collect()}
+    assert placed.count() == 400 and levels[None] == 0
+    assert list(levels[f"https://host-{n}.example"] for n in range(4)) == [6, 12, 19, 25]
+
+
+def test_very_long_words_encode_in_seconds(spark, model):
+    """Base64 and other data without white space comes as single words."""
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgXYZ0189+/é漢", k=k)) for k in (1_999, 2_001, 300_000)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert sentence_pieces.Encoder(model).encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_quality_rules(docs, texts):
     language_model = perplexity.fit(docs)
     rows = {r.doc_id: r for r in perplexity.judge(docs, language_model).collect()}

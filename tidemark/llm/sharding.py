@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import written
+from tidemark.llm.common import join_spread, written
 
 SHARDS = 40
 LEVEL_BITS = 5
@@ -23,10 +23,25 @@ RANKED_PARTS = 100_000
 ROW_OVERHEAD_BYTES = 16
 
 
-def text_order(column: str) -> Column:
-    """A number that keeps the code point order of short strings, from their first six bytes."""
-    head = F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6))
-    return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+def text_levels(rows: DataFrame, column: str, level: str, bits: int) -> DataFrame:
+    """``rows`` with the ``level`` of each value of the text ``column``.
+
+    The distinct values are put in order and cut where the rows before them
+    pass another equal share.  They are first summed up in ranges, so that no
+    task orders all of them.  A null has the lowest level.
+    """
+    counts = rows.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("n"))
+    ordered = written(counts.repartitionByRange("_value").withColumn("_range", F.spark_partition_id()), "values")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ordered.groupBy("_range").agg(F.sum("n").alias("_rows"))
+    earlier, every = F.sum("_rows").over(before), F.sum("_rows").over(Window.partitionBy())
+    ranges = ranges.select("_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"), every.alias("_all"))
+    within = Window.partitionBy("_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("_earlier") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    placed = ordered.join(F.broadcast(ranges), "_range").withColumn("_place", place)
+    levels = placed.select(F.struct("_value").alias("_key"), "n", F.expr(f"int({1 << bits} * _place div _all)").alias(level))
+    keyed = rows.withColumn("_key", F.struct(F.col(column).alias("_value")))
+    return join_spread(keyed, written(levels, "levels"), "_key").drop("_key")
 
 
 def hilbert_index(cells: DataFrame, levels: list[str], bits: int = LEVEL_BITS) -> DataFrame:
@@ -101,10 +116,13 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, bits: int = LEVEL_BIT
         "doc_id",
         (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        text_order("source").alias("by_source"),
-        text_order("lang").alias("by_lang"),
+        "source",
+        "lang",
     )
-    placed = shard(written(rows, "metadata"), ["by_source", "by_lang", "size"], shards, bits)
+    rows = written(rows, "metadata")
+    for column in ("source", "lang"):
+        rows = written(text_levels(rows, column, f"by_{column}", bits), "metadata")
+    placed = shard(rows, ["by_source", "by_lang", "size"], shards, bits)
     return placed.select("doc_id", "size", "text_crc32", "shard", "slot", "curve")
 
 
