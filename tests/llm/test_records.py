@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -39,28 +40,46 @@ def test_card_numbers_need_a_valid_sum():
 
 
 def test_messages_give_exact_probabilities_without_loops():
-    tokens, rng = pii.Tokens("+1 555-1234 then 555-1234"), np.random.default_rng(2)
-    assert tokens.follows.tolist() == [0] and tokens.repeats.tolist() == [[1, 2]]
-    field = pii.SkipChain()
+    tokens, rng = pii.Tokens("+1 555-1234 then 5551234"), np.random.default_rng(2)
+    assert tokens.follows.tolist() == [0] and tokens.members.tolist() == [[3, 1], [3, 2]]
+    field, found = pii.SkipChain(), np.array([4, 4, 0])
     field.unary, field.chain, field.skip = rng.normal(size=(pii.Tokens.FEATURES, 5)), rng.normal(size=(5, 5)), 4 * np.eye(5)
-    own = tokens.features() @ field.unary
-    joint = own[0][:, None, None] + own[1][None, :, None] + own[2][None, None, :] + field.chain[:, :, None] + field.skip[None]
+    own = tokens.features(found) @ field.unary
+    joint = own[0][:, None, None, None] + own[1][None, :, None, None] + own[2][None, None, :, None] + own[3]
+    joint = joint + field.chain[:, :, None, None] + field.skip.T[None, :, None, :] + field.skip.T[None, None, :, :]
     joint = np.exp(joint) / np.exp(joint).sum()
-    want = np.stack([joint.sum(axis=(1, 2)), joint.sum(axis=(0, 2)), joint.sum(axis=(0, 1))])
-    assert np.allclose(field.marginals(tokens, rounds=40), want, atol=1e-6)
+    want = np.stack([joint.sum(axis=(1, 2, 3)), joint.sum(axis=(0, 2, 3)), joint.sum(axis=(0, 1, 3))])
+    assert np.allclose(field.marginals(tokens, found), want, atol=1e-3)
 
 
-def test_training_learns_the_patterns_labels(spark):
+@pytest.fixture(scope="module")
+def field(spark):
     # Made-up numbers.
-    rows = [(i, f"Call +1 (4{i % 90 + 10}) 555-{1000 + i} or write. Room {i} is free") for i in range(300)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    field = pii.train(docs)
+    phones = [f"+1 (4{i % 90 + 10}) 555-{1000 + i}" if i % 2 else f"+14{i % 90 + 10}555{1000 + i}" for i in range(300)]
+    rows = [(i, f"Call {phones[i]} or write. Room {i} is free, order {7_654_321 * (i + 1)}") for i in range(300)]
+    return pii.train(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+def test_training_learns_the_patterns_labels(spark, field):
     tokens, labels = pii.labelled("ring +1 (417) 555-9876 soon. Room 12 too")
-    assert field.marginals(tokens).argmax(axis=1).tolist() == labels.tolist() == [4, 4, 4, 0]
-    masked = pii.redact(docs.withColumn("extra", F.lit(1)), field).first()
+    assert field.marginals(tokens, labels).argmax(axis=1).tolist() == labels.tolist() == [4, 4, 4, 0]
+    docs = spark.createDataFrame([(1, "Call +1 (410) 555-1000 or write. Room 0 is free", 1)], "doc_id long, text string, extra int")
+    masked = pii.redact(docs, field).first()
     assert masked.text == "Call [PHONE] or write. Room 0 is free" and masked.extra == 1
 
 
+@pytest.mark.parametrize(
+    ("revealed", "repeat"),
+    [("+1 415 555-0123", "555-0123"), ("+14155550123", "14155550123"), ("+49 30 12345678", "12345678"), ("+14155550123", "555-0123")],
+)
+def test_a_number_known_from_elsewhere_is_found_each_time(field, revealed, repeat):
+    """Made-up numbers: far away, written otherwise and however often."""
+    text = f"Ring {revealed} today. " + "Nothing here. " * 50 + f"Or {repeat} then, order 88776655 too. " * 30
+    base, added = pii.find_spans(text, field)
+    assert len(base) == 1 and [text[a:b] for _, a, b in added] == [repeat] * 30
+    assert pii.find_spans(text.replace(revealed, "me"), field) == ([], [])
+
+
 def turns(spark, rows):
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     return df.withColumn("parts", chat.text_part(F.col("text")))
