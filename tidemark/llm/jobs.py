@@ -99,7 +99,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, token_ids, n_tokens, text_sha256) with the digest taken from the decoded ids."""
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
+    decoded = sentence_pieces.encode(docs, model, decoded=True)
     return decoded.select(
         "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),

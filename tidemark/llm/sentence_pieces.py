@@ -262,11 +262,12 @@ class Decoder:
         return b"".join(map(self.parts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
     """(doc_id, token_ids) per document of ``docs`` (doc_id, text).
 
     Null and empty texts have no ids.  Repeated rows come back as often as they
-    came; other columns are ignored.
+    came; other columns are ignored.  If ``decoded``, the ids are turned back into
+    a column ``text`` at once, which takes one Python worker less than ``decode``.
     """
 
     # A Python worker keeps the value of a broadcast between tasks, and with it the encoder and what it has learnt.
@@ -275,10 +276,15 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
         encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["model"])
+        decoder = Decoder(kept["model"]) if decoded else None
         for ids, texts in text_rows(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), encoder.encode(texts)], ["doc_id", "token_ids"])
+            columns = {"doc_id": pa.array(ids, pa.int64()), "token_ids": encoder.encode(texts)}
+            if decoder:
+                columns["text"] = pa.array(map(decoder.decode, columns["token_ids"].to_pylist()), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + ", text string" * decoded
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
