@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, drop near copies, mask personal data, mix sources, encode.
 
-Each stage takes (spark, docs, sf_dir) and returns a DataFrame.  ``run``
-writes every stage's rows as Parquet under the shared checkpoint folder and
+Each stage takes (spark, docs, sf_dir) and returns a DataFrame.  A null text
+counts as empty: it fails the quality rules, and stages called on their own keep
+it as it is.  Repeated rows are one document from the second stage on, a null
+source or language is one of its own, further columns stay, and an empty table
+gives an empty table.  ``run`` writes every stage's rows as Parquet under the shared checkpoint folder and
 reads them back as the next one's input, so a stage is computed once.
 """
 
@@ -27,8 +30,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind; n_chars follows the text."""
+    """Documents with personal data replaced by its kind; n_chars follows the text if there is such a column."""
     masked = pii.redact(docs, pii.train(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
