@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.files import run_folder
+from tidemark.operators.joins import join_spread
+from tidemark.sources.files import stored as written
+
+__all__ = ["ROWS_AT_ONCE", "WORD", "components", "join_spread", "read_table", "text_rows", "written"]
 
 # Words are runs of anything but space, tab, newline, vertical tab, form feed
 # and carriage return; bytes.split() cuts at exactly these six.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A key with at least one in this many of all rows is frequent; there can't be more frequent keys than that.
-FREQUENT_SHARE = 2048
-
 # Texts that a task turns into Python strings at once.
 ROWS_AT_ONCE = 256
 
@@ -26,17 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared checkpoint folder.
-
-    The rows are computed once, later steps read only the columns they use,
-    and nothing is lost with an executor.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """(ids, texts) of a few hundred rows at a time; columns: id, text.  A null text is empty."""
     for batch in batches:
@@ -45,19 +34,6 @@ def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
 
 
-def join_spread(rows: DataFrame, keys: DataFrame, key: str | list[str], frequent_share: int = FREQUENT_SHARE) -> DataFrame:
-    """Inner join of ``rows`` with ``keys``, which has each value of ``key`` once and its number of rows as ``n``.
-
-    Frequent keys, at most ``frequent_share``, are broadcast, so their rows stay
-    where they are; only the others are dealt out by key.  Both tables are read
-    twice and should be stored ones.
-    """
-    total = keys.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") * frequent_share >= total
-    hot, rest = F.broadcast(keys.where(frequent).drop("n")), keys.where(~frequent).drop("n")
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key))
-
-
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (node, root) per linked node.
 
