@@ -221,6 +221,30 @@ def test_copies_and_tiny_languages_reject_no_clean_documents(spark):
     assert kept[0] and all(kept[i] for i in range(100, 252))
 
 
+def test_verdicts_stay_when_only_other_texts_and_copies_are_added(spark):
+    clean = prose(random.Random(8), 60)
+    clean[7] = clean[7].replace(" ", "%%% ")
+    alone = verdicts(spark, clean)
+    more = [*clean[:3] * 400, *prose(random.Random(9), 600, "ost ung ber gen ich ein auf")]
+    among = verdicts(spark, [*clean, *more], ["en"] * 1_260 + ["de"] * 600)
+    assert not alone[7] and sum(alone.values()) >= 55
+    assert {i: among[i] for i in alone} == alone
+
+
+def test_words_longer_than_a_block_get_the_same_figures(docs, monkeypatch):
+    words = ["w12", "", "".join(random.Random(10).choices("w0123é漢", k=3_000)), "end"]
+    whole = perplexity.fit(docs, 50)
+    want = whole.look_up("en", words)
+    monkeypatch.setattr(perplexity, "CHARACTERS_AT_ONCE", 7)
+    got = whole.look_up("en", words)
+    assert got[0] == pytest.approx(want[0])
+    assert set(zip(*map(np.ndarray.tolist, got[1:]))) == set(zip(*map(np.ndarray.tolist, want[1:])))
+    blocks = [b.tolist() for h, place, _ in perplexity.gram_hashes("en", words) for b in h[place > 0]]
+    monkeypatch.undo()
+    ((hashes, place, _),) = perplexity.gram_hashes("en", words)
+    assert blocks == hashes[place > 0].tolist()
+
+
 def test_limits_part_labelled_junk_from_clean_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").where("doc_id % 2 = 1")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import ROWS_AT_ONCE, written
+from tidemark.operators.joins import FREQUENT_SHARE
 from tidemark.settings import broadcast_if_small
 
 ORDER = 4
@@ -32,11 +33,14 @@ MIN_WORDS = 50
 # Limits around a language's medians, in median absolute deviations: of the log perplexity per word below
 # and above, and per character above.  Half of the labelled documents set them, the other half tests them.
 WORD_BELOW, WORD_ABOVE, CHARACTER_ABOVE = 4.0, 10.0, 8.0
-# The least deviations that limits are drawn from, half of what prose shows; they widen where a language has few texts.
+# The least deviations that limits are drawn from, over half of what prose shows: a language may have only a few texts.
 LEAST_SPREAD = {"word": 0.1, "character": 0.01}
-FEW_TEXTS = 100
-# A text with at least one in this many of its language's documents is learned once; copies would shape the model.
-COPIED_SHARE = 1000
+# Copied texts whose first documents are broadcast at most; more are joined.
+BROADCAST_COPIES = 1_000_000
+# Characters whose n-grams are held at once: a text of encoded data may be a single word of many millions.
+CHARACTERS_AT_ONCE = 1 << 18
+# Characters of the different words that a task remembers.
+REMEMBERED = 1 << 22
 SYMBOLS = b"#*$%&|<>"
 UNKNOWN_CHARACTER = 1e-4
 # Languages whose figures are broadcast at most; a hot one would otherwise meet all its documents in one task.
@@ -44,36 +48,45 @@ BROADCAST_LANGUAGES = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_hashes(language: str, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, place, word): a row for each character of ``words`` and their start and end marks.
+def gram_hashes(language: str, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(hashes, place, word) in blocks: a row for each character of ``words`` and their start and end marks.
 
     Column n of ``hashes`` is the n-gram that ends there, 0 if it would begin
-    before the word does; column 0 stands for the empty context.
+    before the word does; column 0 stands for the empty context.  A block that
+    begins inside a word repeats the row before it with place 0, as a context.
     """
     lengths = np.array([len(w) + 2 for w in words])
-    codes = np.frombuffer("".join([START + w + END for w in words]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    hashes = np.zeros((len(codes), ORDER + 1), np.uint64)
-    gram = np.full(len(codes), xxhash.xxh64_intdigest(language.encode()), np.uint64)
-    hashes[:, 0] = gram
-    for n in range(ORDER):
-        gram = (gram ^ (np.roll(codes, n) + np.uint64(1))) * MULTIPLIER
-        gram ^= gram >> np.uint64(29)
-        hashes[:, n + 1] = np.where(place >= n, gram, 0)
-    return hashes, place, word
-
-
-def without_mass_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, lang) of ``docs`` with one row for each text that makes up a good part of its language."""
+    codes = np.frombuffer("".join([START + w + END for w in words]).encode("utf-32-le"), np.uint32)
+    starts, seed = np.cumsum(lengths) - lengths, xxhash.xxh64_intdigest(language.encode())
+    for begin in range(0, len(codes), CHARACTERS_AT_ONCE):
+        row = np.arange(max(0, begin - ORDER), min(len(codes), begin + CHARACTERS_AT_ONCE))
+        code, word = codes[row].astype(np.uint64), np.searchsorted(starts, row, "right") - 1
+        place = row - starts[word]
+        hashes = np.zeros((len(row), ORDER + 1), np.uint64)
+        gram = np.full(len(row), seed, np.uint64)
+        hashes[:, 0] = gram
+        for n in range(ORDER):
+            gram = (gram ^ (np.roll(code, n) + np.uint64(1))) * MULTIPLIER
+            gram ^= gram >> np.uint64(29)
+            hashes[:, n + 1] = np.where(place >= n, gram, 0)
+        context = slice(ORDER - 1 if begin else 0, None)
+        place[context][:1] = 0
+        yield hashes[context], place[context], word[context]
+
+
+def different_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, lang) of ``docs``, each text of a language only where its smallest doc_id has it.
+
+    Texts that make up a good part of all rows are thinned out where they are, before the others are joined.
+    """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     docs = docs.withColumn("copy", F.xxhash64("lang", "text"))
-    copies = written(docs.groupBy("lang", "copy").agg(F.count("*").alias("n")), "copies")
-    sizes = copies.groupBy("lang").agg(F.sum("n").alias("size"))
-    many = copies.where("n > 1").join(sizes, "lang").where(F.col("n") * COPIED_SHARE >= F.col("size")).select("copy")
-    many = broadcast_if_small(written(many, "copied"), COPIED_SHARE * 1000)
-    once = docs.join(many, "copy", "left_semi").dropDuplicates(["copy"])
-    return docs.join(many, "copy", "left_anti").unionByName(once).drop("copy")
+    copies = docs.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = written(copies, "copies")
+    frequent = F.col("n") * FREQUENT_SHARE >= (copies.agg(F.sum("n")).first()[0] or 0)
+    for some in (F.broadcast(copies.where(frequent)), broadcast_if_small(copies.where(~frequent), BROADCAST_COPIES)):
+        docs = docs.join(some.drop("n"), "copy", "left").where("first IS NULL OR doc_id = first").drop("first")
+    return docs.drop("copy")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -95,6 +108,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for text, language in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                     words = (text or "").encode().split()
                     seen.setdefault(language or "", Counter()).update(words)
+                    if len(text or "") > REMEMBERED:
+                        yield counted()
                 if sum(map(len, seen.values())) > 200_000:
                     yield counted()
         yield counted()
@@ -115,23 +130,23 @@ def count_grams(words: DataFrame) -> DataFrame:
             all_words, counts = np.array(batch.column(1).to_pylist(), object), batch.column(2).to_numpy()
             for language in dict.fromkeys(languages.tolist()):
                 mine = np.flatnonzero(languages == language)
-                hashes, place, word = gram_hashes(language, all_words[mine].tolist())
-                n = counts[mine][word]
-                for length in range(1, ORDER + 1):
-                    at = np.flatnonzero(place >= max(1, length - 1))
-                    gram, first, back = np.unique(hashes[at, length], return_index=True, return_inverse=True)
-                    first, total = at[first], np.bincount(back, weights=n[at], minlength=len(gram)).astype(np.int64)
-                    ids = (gram, hashes[first - 1, length - 1], hashes[first, length - 1])
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([language] * len(gram), pa.string()),
-                            pa.array(np.full(len(gram), length, np.int32)),
-                            *[pa.array(x.view(np.int64)) for x in ids],
-                            pa.array(place[first] == length - 1),
-                            pa.array(total),
-                        ],
-                        ["language", "length", "gram", "context", "suffix", "is_whole", "n"],
-                    )
+                for hashes, place, word in gram_hashes(language, all_words[mine].tolist()):
+                    n = counts[mine][word]
+                    for length in range(1, ORDER + 1):
+                        at = np.flatnonzero(place >= max(1, length - 1))
+                        gram, first, back = np.unique(hashes[at, length], return_index=True, return_inverse=True)
+                        first, total = at[first], np.bincount(back, weights=n[at], minlength=len(gram)).astype(np.int64)
+                        ids = (gram, hashes[first - 1, length - 1], hashes[first, length - 1])
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([language] * len(gram), pa.string()),
+                                pa.array(np.full(len(gram), length, np.int32)),
+                                *[pa.array(x.view(np.int64)) for x in ids],
+                                pa.array(place[first] == length - 1),
+                                pa.array(total),
+                            ],
+                            ["language", "length", "gram", "context", "suffix", "is_whole", "n"],
+                        )
 
     schema = "language string, length int, gram long, context long, suffix long, is_whole boolean, n long"
     grams = words.mapInArrow(run, schema)
@@ -197,24 +212,31 @@ class LanguageModel:
         self, language: str, words: list[str], more: LanguageModel | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log probabilities, and (word, gram) for each gram that the arrays lack; ``more`` is asked for those."""
-        hashes, place, word = gram_hashes(language, words)
-        at = self.places(hashes)
-        own, backoff = self.own[at], self.backoff[at]
-        lacking = np.nonzero((at < 0) & (hashes != 0))
-        if more:
-            found = more.places(hashes[lacking])
-            own[lacking], backoff[lacking] = more.own[found], more.backoff[found]
-        chance = np.full(len(place), UNKNOWN_CHARACTER)
-        for n in range(1, ORDER + 1):
-            longer = own[:, n] + np.roll(backoff[:, n - 1], 1) * chance
-            chance = np.where(place >= max(1, n - 1), longer, chance)
-        logs = np.bincount(word, weights=np.where(place > 0, np.log(chance), 0), minlength=len(words))
-        return logs, word[lacking[0]], hashes[lacking]
+        logs, words_lacking, grams_lacking = np.zeros(len(words)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for hashes, place, word in gram_hashes(language, words):
+            at = self.places(hashes)
+            own, backoff = self.own[at], self.backoff[at]
+            lacking = np.nonzero((at < 0) & (hashes != 0))
+            if more:
+                found = more.places(hashes[lacking])
+                own[lacking], backoff[lacking] = more.own[found], more.backoff[found]
+            chance = np.full(len(place), UNKNOWN_CHARACTER)
+            for n in range(1, ORDER + 1):
+                longer = own[:, n] + np.roll(backoff[:, n - 1], 1) * chance
+                chance = np.where(place >= max(1, n - 1), longer, chance)
+            logs += np.bincount(word, weights=np.where(place > 0, np.log(chance), 0), minlength=len(words))
+            missed, grams = word[lacking[0]], hashes[lacking]
+            if word[0] == word[-1]:  # inside one long word, whose grams repeat
+                grams = np.unique(grams)
+                missed = missed[: len(grams)]
+            words_lacking.append(missed)
+            grams_lacking.append(grams)
+        return logs, np.concatenate(words_lacking), np.concatenate(grams_lacking)
 
 
 def fit(docs: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> LanguageModel:
     """The model of all texts of ``docs`` (doc_id, text, lang)."""
-    words = written(count_words(without_mass_copies(docs)), "words")
+    words = written(count_words(different_texts(docs)), "words")
     grams = written(kneser_ney(count_grams(words)), "model")
     # Each character ends one gram of each length, the empty one included; so no more than the bound are frequent.
     total = words.agg(F.sum(F.col("n") * (F.char_length("word") + 1))).first()[0] or 0
@@ -252,6 +274,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, float]] = {}
+        held = 0
         model = LanguageModel(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -259,8 +282,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 texts = [(t or "").encode() for t in part.column(1).to_pylist()]
                 languages = [x or "" for x in part.column(2).to_pylist()]
                 split = [t.split() for t in texts]
-                if sum(map(len, known.values())) > 200_000:
+                if held > REMEMBERED:
                     known.clear()
+                    held = 0
                 for language in set(languages):
                     scored = known.setdefault(language, {})
                     new = list({w for words, x in zip(split, languages) if x == language for w in words} - scored.keys())
@@ -270,6 +294,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         if has_rare:
                             logs[lacking] = np.nan
                         scored.update(zip(some, logs.tolist()))
+                        held += sum(map(len, some))
                 for data, words, language in zip(texts, split, languages):
                     figures = text_figures(data, words)
                     scored = known[language]
@@ -369,6 +394,6 @@ def usual_values(passed: DataFrame, measures: dict[str, Column]) -> DataFrame:
     spreads = []
     for name, m in measures.items():
         spread = F.percentile_approx(F.abs(m - F.col(f"{name}_median")), 0.5, 10_000)
-        spreads.append(F.greatest(spread, LEAST_SPREAD[name] * (1 + FEW_TEXTS / F.count("*"))).alias(f"{name}_spread"))
+        spreads.append(F.greatest(spread, F.lit(LEAST_SPREAD[name])).alias(f"{name}_spread"))
     usual = passed.join(medians, "language").groupBy(*medians.columns).agg(*spreads)
     return broadcast_if_small(usual, BROADCAST_LANGUAGES)
