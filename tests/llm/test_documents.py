@@ -231,6 +231,16 @@ def test_verdicts_stay_when_only_other_texts_and_copies_are_added(spark):
     assert {i: among[i] for i in alone} == alone
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1_000])
+def test_grams_are_found_where_they_stand(size):
+    rng = np.random.default_rng(11)
+    grams = np.unique(rng.integers(1, 1 << 64, size, np.uint64) >> np.uint64(1) << rng.integers(0, 2, size).astype(np.uint64))
+    model = perplexity.LanguageModel.of(rng.permutation(grams), np.zeros(len(grams)), np.ones(len(grams)))
+    wanted = np.concatenate([grams, grams + np.uint64(1), np.array([0, 5, 2**64 - 2], np.uint64)])
+    place = {g: n for n, g in enumerate(grams.tolist())}
+    assert model.places(wanted[:, None])[:, 0].tolist() == [place.get(g, -1) for g in wanted.tolist()]
+
+
 def test_words_longer_than_a_block_get_the_same_figures(docs, monkeypatch):
     words = ["w12", "", "".join(random.Random(10).choices("w0123é漢", k=3_000)), "end"]
     whole = perplexity.fit(docs, 50)

@@ -192,17 +192,27 @@ class LanguageModel:
     def __init__(self, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray, rare: DataFrame | None = None):
         self.arrays = self.grams, self.own, self.backoff = grams, own, backoff
         self.rare = rare
+        # Where the hashes with the same leading bits begin: about one each, so a search takes a step or two.
+        bits = len(grams).bit_length()
+        self.unused_bits = np.uint64(64 - bits)
+        leading = np.arange(1 << bits, dtype=np.uint64) << self.unused_bits
+        self.begin = np.searchsorted(grams[:-1], leading).astype(np.int32)
 
     @classmethod
     def of(cls, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray, rare: DataFrame | None = None) -> LanguageModel:
-        """The entry at the end is what every unknown gram gets."""
+        """The entry at the end is what every unknown gram gets; no hash is larger."""
         order = np.argsort(grams)
-        return cls(np.append(grams[order], np.uint64(0)), np.append(own[order], 0.0), np.append(backoff[order], 1.0), rare)
+        return cls(np.append(grams[order], ~np.uint64(0)), np.append(own[order], 0.0), np.append(backoff[order], 1.0), rare)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Where each gram stands in the arrays, -1 if it doesn't."""
-        at = np.searchsorted(self.grams[:-1], hashes)
-        return np.where(self.grams[at] == hashes, at, -1)
+        wanted = hashes.ravel()
+        at = self.begin[(wanted >> self.unused_bits).astype(np.int64)]
+        behind = np.flatnonzero(self.grams[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.grams[at[behind]] < wanted[behind]]
+        return np.where(self.grams[at] == wanted, at, -1).reshape(hashes.shape)
 
     def log_probabilities(self, language: str, words: list[str]) -> np.ndarray:
         """Natural log probability of each word, its end included, by the grams in the arrays."""
