@@ -48,6 +48,15 @@ def test_rules_match_hand_worked_values(spark, small_lexicon, modifiers, max_lit
         assert (r.compound, r.neg, r.neu, r.pos) == (compound, neg, neu, pos), body
 
 
+def test_long_texts_and_strong_modifiers_keep_exact_sums(spark, small_lexicon, modifiers):
+    # Made up: the sum of the long text passes what 64 bits hold at 14 decimal places.
+    df = spark.createDataFrame([(1, "bad " * 60_000 + "good"), (2, "hugely good")], "comment_id long, body string")
+    strong = modifiers.union(spark.createDataFrame([("hugely", "booster", 90_000.5)], modifiers.schema))
+    for words in (modifiers, strong):
+        rows, joined = (score_comments(df, small_lexicon, words, limit).orderBy("comment_id").collect() for limit in (100, 1))
+        assert rows == joined
+
+
 def test_repeated_rows_each_scored(spark, small_lexicon, modifiers):
     df = spark.createDataFrame([(1, "good stock"), (1, "good stock"), (2, None)], "comment_id long, body string")
     out = score_comments(df, small_lexicon, modifiers).collect()
