@@ -256,6 +256,14 @@ def test_scored_stream_survives_restart(spark, sf01, scratch_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_small_files_share_a_batch_of_the_stream(spark, sf01, scratch_dir):
+    source, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "table")
+    tables.forum_comments(spark, sf01).limit(60).repartition(6).write.parquet(source)
+    words = tables.sentiment_lexicon(spark, sf01), tables.lexicon_modifiers(spark, sf01)
+    S.score_comment_stream(spark, source, *words, out, os.path.join(scratch_dir, "checkpoint"))
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
+
+
 def test_history_stream_equals_batch_upsert_after_restart(spark, sf01, scratch_dir):
     staged = os.path.join(scratch_dir, "staged")
     parts = _split_table(spark, tables.table_path(sf01, "chart_payloads"), staged, 3, ["fetched_at", "fetch_id"])
