@@ -181,6 +181,13 @@ def test_frequent_and_rare_keys_join_alike(spark):
     assert sorted(found.collect()) == sorted(rows.where("k <> 5").join(keys.drop("n"), "k").collect())
 
 
+def test_neighbours_are_counted_from_both_sides(spark):
+    rows = spark.createDataFrame([("To the, the MOON!",), ("...the to",), (None,)], "body string")
+    found = {(r.token, r.near): r.n for r in slang.neighbours(rows, 2).collect()}
+    half = {("the", "to"): 3, ("moon", "the"): 2}
+    assert found == half | {(b, a): n for (a, b), n in half.items()} | {("the", "the"): 2}
+
+
 def test_slang_takes_the_valence_of_its_company(spark):
     rng = random.Random(8)
     company = {"good": [f"g{n}" for n in range(12)], "awful": [f"b{n}" for n in range(12)]}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.files import batch_path, gathered_by, write_batch
 from tidemark.functions.dates import utc_day
-from tidemark.functions.text import ascii_lower, trim_ascii_punct, whitespace_tokens
+from tidemark.functions.text import TOKEN_EDGES, ascii_lower, whitespace_tokens
 from tidemark.settings import broadcast_if_small, spread_input
 
 RAW_COLUMNS = [
@@ -222,10 +222,7 @@ def compound_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def body_tokens(body: Column) -> Column:
     """Tokens of the lexicon sum: white-space split, ASCII lower case, edge
     ASCII punctuation trimmed, empty tokens dropped."""
-    return F.filter(
-        F.transform(whitespace_tokens(body), lambda t: trim_ascii_punct(ascii_lower(t))),
-        lambda t: t != F.lit(""),
-    )
+    return whitespace_tokens(F.regexp_replace(ascii_lower(body), TOKEN_EDGES, ""))
 
 
 def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:

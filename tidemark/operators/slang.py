@@ -39,9 +39,14 @@ def neighbours(raw: DataFrame, reach: int) -> DataFrame:
     met = []
     for gap in range(1, reach + 1):
         others = F.greatest(F.size("tokens") - gap, F.lit(0))
-        before, after = F.slice("tokens", 1, others), F.slice("tokens", gap + 1, others)
-        met += [F.arrays_zip(before, after), F.arrays_zip(after, before)]
-    return rows.select(F.inline(F.concat(*met)).alias("token", "near")).groupBy("token", "near").agg(F.count("*").alias("n"))
+        met.append(F.arrays_zip(F.slice("tokens", 1, others), F.slice("tokens", gap + 1, others)))
+    pairs = rows.select(F.inline(F.concat(*met)).alias("a", "b"))
+    # Each meeting is counted once, whichever word comes first, and then holds for both words.
+    counts = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n"))
+    one, other = F.struct(F.col("a").alias("token"), F.col("b").alias("near")), F.struct(F.col("b").alias("token"), F.col("a").alias("near"))
+    same = F.col("a") == F.col("b")
+    both = counts.select(F.explode(F.when(same, F.array(one)).otherwise(F.array(one, other))).alias("pair"), F.when(same, F.col("n") * 2).otherwise(F.col("n")).alias("n"))
+    return both.select("pair.token", "pair.near", "n")
 
 
 def token_vectors(raw: DataFrame, reach: int = REACH, size: int = VECTOR_SIZE) -> DataFrame:
