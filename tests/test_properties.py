@@ -18,6 +18,7 @@ from tidemark.operators import prepare as P
 from tidemark.operators import prices as R
 from tidemark.operators.selection import keep_first_rows, sorted_ranges
 from tidemark.plans import classify_jobs, prepare_jobs, price_jobs, stream_jobs
+from tidemark.settings import spread_input
 from tidemark.sources import files, tables
 from tidemark.streaming import jobs as S
 
@@ -327,6 +328,12 @@ def test_dropped_records_account_for_every_record(spark, sf01):
     assert dropped + K.load_scored_comments(scored).count() == scored.count()
 
 
+def test_row_work_is_cut_finer_than_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=cores + 1)
+    assert spread_input(rows).rdd.getNumPartitions() >= 2 * cores
+
+
 def test_scoring_plan_has_no_python_and_no_join(spark, sf01):
     df = prepare_jobs.scored_dataset(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
