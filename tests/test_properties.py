@@ -59,6 +59,13 @@ def test_document_frequencies_cover_rows_that_no_model_sees(spark):
     assert model.stages[3].numDocs == 60 and K.training_rows(train, 10).count() < 30
 
 
+def test_comments_are_cleaned_once_and_dealt_out_for_fits(spark, sf01):
+    plan = classify_jobs.labelled(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    predictions = classify_jobs.naive_bayes_classifier(spark, sf01)
+    assert predictions.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+
+
 def test_too_many_words_stop_the_job(spark):
     tokens = spark.createDataFrame([(["a", "b"],), (["b", "c"],)], "tokens array<string>")
     K.check_vocabulary(tokens, max_words=3)
