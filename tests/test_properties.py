@@ -364,3 +364,12 @@ def test_blocked_positions_equal_whole_file_window(spark):
         ).collect()
     )
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_prepared_comments_are_cleaned_once(spark):
+    # Made-up comments.
+    rows = [(1, "A good day for it!", "{}", 0.9), (2, "Bad.", "{}", -0.9), (3, "A bad day for it?", "{}", -0.9)]
+    prepared = spark.createDataFrame(rows, "comment_id long, body string, gildings string, compound double").repartition(2)
+    labelled = K.label_prepared_comments(prepared)
+    assert labelled._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert sorted(labelled.collect()) == [(1, 1, "A good day for it"), (3, 0, "A bad day for it")]
